@@ -28,7 +28,9 @@ def json_keys(text: Column) -> Column:
     Number tokens NaN and Infinity are accepted as values, as the message
     writers produce them; they are neutralised only for listing keys.
     """
-    return F.json_object_keys(F.regexp_replace(text, _NON_NUMERIC_TOKEN, "$1null$3"))
+    lenient = text.contains("NaN") | text.contains("Infinity")
+    cleaned = F.when(lenient, F.regexp_replace(text, _NON_NUMERIC_TOKEN, "$1null$3")).otherwise(text)
+    return F.json_object_keys(cleaned)
 
 
 def iso_timestamp(text: Column) -> Column:

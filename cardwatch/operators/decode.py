@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardwatch.functions.text import iso_timestamp, json_keys, utf8_text
 from cardwatch.schemas import (
@@ -50,6 +51,29 @@ def _is_finite(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 
 
+_CORRUPT = "_corrupt_record"
+_PARSE_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT}
+_BODY_WITH_CORRUPT = T.StructType(list(TRANSACTION_BODY.fields) + [T.StructField(_CORRUPT, T.StringType())])
+
+
+def parse_transaction_body(staged: DataFrame, raw: str = "raw_event") -> DataFrame:
+    """Add `_body` (parsed fields), `_keys` and `_undecodable` to rows holding JSON text.
+
+    One JSON parse per row. The key list, which needs a second parse, is only
+    computed for the rare rows where the parser flagged a problem or a
+    required field came back null: otherwise every required key is known to
+    be present with a non-null value.
+    """
+    parsed = staged.withColumn("_body", F.from_json(raw, _BODY_WITH_CORRUPT, _PARSE_OPTIONS))
+    body = F.col("_body")
+    suspicious = body[_CORRUPT].isNotNull()
+    for k in SCORING_REQUIRED_KEYS:
+        suspicious = suspicious | body[k].isNull()
+    keys = F.when(suspicious, json_keys(F.col(raw)))
+    undecodable = F.col(raw).isNull() | (body[_CORRUPT].isNotNull() & keys.isNull())
+    return parsed.withColumns({"_keys": keys, "_undecodable": undecodable})
+
+
 def decode_transactions(
     messages: DataFrame,
     broker_time: str | None = None,
@@ -71,18 +95,13 @@ def decode_transactions(
         *([F.col("timestamp").alias(broker_time)] if broker_time else []),
         raw.alias("raw_event"),
     )
-    staged = staged.select(
-        "*",
-        json_keys(F.col("raw_event")).alias("_keys"),
-        F.from_json("raw_event", TRANSACTION_BODY).alias("_body"),
-    )
+    staged = parse_transaction_body(staged)
     keys = F.col("_keys")
     body = F.col("_body")
     amount_any = body["amount"]
-    missing = None
+    missing = F.lit(False)
     for k in SCORING_REQUIRED_KEYS:
-        cond = ~_has_key(keys, k)
-        missing = cond if missing is None else (missing | cond)
+        missing = missing | F.coalesce(~_has_key(keys, k), F.lit(False))
     null_required = None
     for k in SCORING_NON_NULL_KEYS:
         if k == "amount":
@@ -91,13 +110,13 @@ def decode_transactions(
         else:
             cond = body[k].isNull()
         null_required = cond if null_required is None else (null_required | cond)
+    undecodable = F.col("_undecodable")
     reason = (
-        F.when(F.col("raw_event").isNull() | keys.isNull(), F.lit(UNDECODABLE))
+        F.when(undecodable, F.lit(UNDECODABLE))
         .when(missing, F.lit(MISSING_KEY))
         .when(null_required, F.lit(NULL_REQUIRED))
         .when(~_is_finite(amount_any), F.lit(BAD_AMOUNT))
     )
-    undecodable = F.col("raw_event").isNull() | keys.isNull()
 
     def field(name: str) -> Column:
         return F.when(~undecodable, body[name])

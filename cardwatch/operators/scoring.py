@@ -5,10 +5,11 @@ card's home device, the device of its first valid message in arrival order.
 In batch the home device comes from an aggregation,
 `min(struct(order..., device_id))` per card, which combines map-side, so a
 card holding a third of all messages still costs one small partial row per
-task. The home table is joined back on `card_id`; adaptive execution
-broadcasts it when it is small at run time and splits hot cards otherwise.
-No window over a card's rows is needed, so no task ever has to sort one hot
-card's rows alone.
+task. The home table is joined back on `card_id` with a salted join: cards
+holding at least 0.1% of the messages are spread over many tasks. No window
+over a card's rows is needed, so no task ever has to sort one hot card's rows
+alone. The per-card table is written once (checkpointed), so the topic is
+decoded once for it and once for the rows it is joined to.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from cardwatch.config import (
     RuleSet,
 )
 from cardwatch.functions.ids import derived_uuid
+from cardwatch.operators.skew import salted_join
+from cardwatch.session import materialize
 
 ARRIVAL_ORDER = ("partition", "offset")
 
@@ -182,8 +185,9 @@ def attach_home_devices(
     the device memory the earlier messages built.
     """
     basis = valid if history is None else history.select(valid.columns).unionByName(valid)
-    homes = home_devices(basis, order).select("card_id", "home_device_id")
-    return valid.join(homes, on="card_id", how="inner")
+    homes = materialize(home_devices(basis, order).select("card_id", "home_device_id", "message_count"))
+    joined = salted_join(valid, homes, "card_id", row_id=order, count_col="message_count", how="inner")
+    return joined.drop("message_count")
 
 
 def score_transactions(

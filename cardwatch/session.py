@@ -30,3 +30,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Register `spark.checkpoint.dir` with the context for `DataFrame.checkpoint()`."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+
+
+def materialize(df):
+    """Compute a small intermediate table once and cut its lineage.
+
+    With `spark.checkpoint.dir` set, the table is checkpointed to that shared
+    folder, so a lost executor does not force recomputing it; otherwise it is
+    persisted to executor memory and disk. Use it only for tables that are
+    read more than once and are much smaller than their inputs, such as one
+    row per card.
+    """
+    spark = df.sparkSession
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        ensure_checkpoint_dir(spark)
+        return df.checkpoint(eager=True)
+    from pyspark import StorageLevel
+
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
