@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,7 +18,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        # A single-machine session without the setting gets a private folder.
+        root = tempfile.mkdtemp(prefix="cardwatch-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
@@ -35,17 +40,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def materialize(df):
     """Compute a small intermediate table once and cut its lineage.
 
-    With `spark.checkpoint.dir` set, the table is checkpointed to that shared
-    folder, so a lost executor does not force recomputing it; otherwise it is
-    persisted to executor memory and disk. Use it only for tables that are
-    read more than once and are much smaller than their inputs, such as one
-    row per card.
+    The table is checkpointed to the folder named by `spark.checkpoint.dir`,
+    so a lost executor does not force recomputing it. Use it only for tables
+    that are read more than once and are much smaller than their inputs, such
+    as one row per card.
     """
-    spark = df.sparkSession
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        ensure_checkpoint_dir(spark)
-        return df.checkpoint(eager=True)
-    from pyspark import StorageLevel
-
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
