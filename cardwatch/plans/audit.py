@@ -373,3 +373,117 @@ def rescore_backfill(spark: SparkSession, folder: str, version: str = "v2", rule
     )
     rows = risk_store_rows(scored)
     return insert_if_absent(rows, risk.select("risk_event_id"), "risk_event_id").select(*RISK_STORE_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their file names),
+# used by the tests to check the DataFrame plans above.
+
+APPLY_ALERT_POLICY_SQL = """
+SELECT r.risk_event_id, r.risk_label, p.severity, p.action
+FROM risk_store r LEFT JOIN alert_policy p ON p.risk_label = r.risk_label
+"""
+
+CARD_RISK_SUMMARY_SQL = """
+WITH t AS (
+  SELECT card_id, count(*) AS n, sum(amount) AS s FROM txn_store GROUP BY card_id
+), a AS (
+  SELECT card_id, count(*) AS n,
+         count(*) FILTER (WHERE severity = 'INFO') AS i,
+         count(*) FILTER (WHERE severity = 'WARNING') AS w,
+         count(*) FILTER (WHERE severity = 'CRITICAL') AS c,
+         max(created_at) AS la,
+         max(created_at) FILTER (WHERE severity = 'CRITICAL') AS lc
+  FROM alert_store GROUP BY card_id
+)
+SELECT coalesce(t.card_id, a.card_id) AS card_id, coalesce(t.n, 0) AS txn_rows,
+       coalesce(t.s, 0)::DECIMAL(22,2) AS total_amount, coalesce(a.n, 0) AS alert_rows,
+       coalesce(a.i, 0) AS info_rows, coalesce(a.w, 0) AS warning_rows, coalesce(a.c, 0) AS critical_rows,
+       a.la AS last_alert_at, a.lc AS last_critical_at
+FROM t FULL OUTER JOIN a ON t.card_id = a.card_id
+"""
+
+CARDS_TO_BLOCK_SQL = """
+WITH b AS (SELECT * FROM alert_store WHERE action = 'BLOCK_CARD'),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY card_id ORDER BY created_at, alert_id) AS rn,
+         count(*) OVER (PARTITION BY card_id) AS block_alerts
+  FROM b
+)
+SELECT card_id, created_at AS first_block_at, alert_id AS first_alert_id,
+       transaction_event_id AS first_transaction_event_id, block_alerts,
+       card_id IN (SELECT card_id FROM cards) AS registered
+FROM ranked WHERE rn = 1
+"""
+
+LINEAGE_GAPS_SQL = """
+SELECT 'unscored_transaction' AS kind, t.event_id AS row_id, t.card_id FROM txn_store t
+WHERE NOT EXISTS (SELECT 1 FROM risk_store r WHERE r.transaction_event_id = t.event_id)
+UNION ALL
+SELECT 'orphan_risk', r.risk_event_id, r.card_id FROM risk_store r
+WHERE NOT EXISTS (SELECT 1 FROM txn_store t WHERE t.event_id = r.transaction_event_id)
+UNION ALL
+SELECT 'missing_alert', r.risk_event_id, r.card_id FROM risk_store r
+WHERE r.risk_label IN ('LOW', 'MEDIUM', 'HIGH')
+  AND NOT EXISTS (SELECT 1 FROM alert_store a WHERE a.risk_event_id = r.risk_event_id)
+UNION ALL
+SELECT 'orphan_alert', a.alert_id, a.card_id FROM alert_store a
+WHERE NOT EXISTS (SELECT 1 FROM risk_store r WHERE r.risk_event_id = a.risk_event_id)
+UNION ALL
+SELECT 'card_mismatch', a.alert_id, a.card_id FROM alert_store a
+JOIN risk_store r ON r.risk_event_id = a.risk_event_id
+WHERE a.card_id IS DISTINCT FROM r.card_id
+"""
+
+MULTI_SCORED_TRANSACTIONS_SQL = """
+WITH r AS (
+  SELECT transaction_event_id AS event_id, count(*) AS risk_rows,
+         count(DISTINCT coalesce(risk_label, '<null>')) > 1 AS labels_differ
+  FROM risk_store GROUP BY transaction_event_id HAVING count(*) >= 2
+), a AS (
+  SELECT transaction_event_id AS event_id, count(*) AS alert_rows FROM alert_store GROUP BY transaction_event_id
+)
+SELECT t.event_id, t.card_id, r.risk_rows, coalesce(a.alert_rows, 0) AS alert_rows,
+       r.risk_rows * coalesce(a.alert_rows, 0) AS audit_rows, r.labels_differ
+FROM txn_store t JOIN r ON r.event_id = t.event_id LEFT JOIN a ON a.event_id = t.event_id
+"""
+
+ALERT_LATENCY_SQL = """
+WITH p AS (
+  SELECT a.severity, (epoch_us(a.created_at) - epoch_us(t.transaction_timestamp)) / 1e6 AS latency
+  FROM alert_store a JOIN txn_store t ON t.event_id = a.transaction_event_id
+)
+SELECT severity, count(*) AS alerts, count(*) FILTER (WHERE latency >= 0 AND latency < 30) AS within_30s,
+       min(latency) AS min_seconds, max(latency) AS max_seconds, avg(latency) AS avg_seconds
+FROM p GROUP BY severity
+"""
+
+TRANSACTIONS_AFTER_BLOCK_SQL = """
+WITH b AS (SELECT card_id, min(created_at) AS first_block_at FROM alert_store
+           WHERE action = 'BLOCK_CARD' GROUP BY card_id)
+SELECT t.event_id, t.card_id, t.transaction_timestamp, t.amount, b.first_block_at,
+       (epoch_us(t.transaction_timestamp) - epoch_us(b.first_block_at)) / 1e6 AS seconds_after_block
+FROM txn_store t JOIN b ON b.card_id = t.card_id
+WHERE t.transaction_timestamp > b.first_block_at
+"""
+
+HOURLY_ALERT_VOLUME_SQL = """
+SELECT make_timestamp((epoch_us(created_at) // 3600000000) * 3600000000) AS hour, severity,
+       count(*) AS alerts, count(DISTINCT card_id) AS cards
+FROM alert_store GROUP BY 1, 2
+"""
+
+CORRELATE_ALERTS_SQL = """
+WITH s AS (
+  SELECT event_id, card_id, transaction_timestamp FROM txn_store
+  WHERE json_extract_string(raw_event, '$.source') = 'ui'
+), m AS (
+  SELECT s.event_id, a.alert_id, a.severity, a.action, a.created_at,
+         row_number() OVER (PARTITION BY s.event_id ORDER BY a.created_at, a.alert_id) AS rn
+  FROM s JOIN alert_store a ON a.transaction_event_id = s.event_id
+   AND a.created_at >= s.transaction_timestamp
+   AND a.created_at < s.transaction_timestamp + INTERVAL 30 SECOND
+)
+SELECT s.event_id, s.card_id, s.transaction_timestamp, m.alert_id IS NOT NULL AS matched,
+       m.alert_id, m.severity, m.action, m.created_at
+FROM s LEFT JOIN m ON m.event_id = s.event_id AND m.rn = 1
+"""

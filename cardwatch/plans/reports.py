@@ -162,3 +162,55 @@ def ranked(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") -
     numbering window sees only k rows."""
     top = df.orderBy(*order).limit(k)
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
+
+
+# Reference SQL (DuckDB dialect, stored tables as views under their file names),
+# used by the tests to check the DataFrame plans above.
+
+TABLE_COUNTS_SQL = """
+SELECT 'transactions' AS table_name, count(*) AS count FROM txn_store
+UNION ALL SELECT 'risk_scores', count(*) FROM risk_store
+UNION ALL SELECT 'alerts', count(*) FROM alert_store
+"""
+
+RECENT_CRITICAL_ALERTS_SQL = """
+SELECT alert_id, card_id, severity, action, created_at
+FROM alert_store WHERE severity = 'CRITICAL'
+ORDER BY created_at DESC, alert_id ASC LIMIT 10
+"""
+
+AUDIT_TRAIL_SQL = """
+SELECT t.event_id, t.card_id, t.amount, t.country, r.risk_score, r.risk_label, a.severity, a.action
+FROM txn_store t
+JOIN risk_store r ON r.transaction_event_id = t.event_id
+JOIN alert_store a ON a.transaction_event_id = t.event_id
+"""
+
+RECENT_AUDIT_TRAIL_SQL = """
+SELECT t.event_id, t.card_id, t.amount, t.country, r.risk_score, r.risk_label, a.severity, a.action
+FROM txn_store t
+JOIN risk_store r ON r.transaction_event_id = t.event_id
+JOIN alert_store a ON a.transaction_event_id = t.event_id
+ORDER BY t.transaction_timestamp DESC, t.event_id ASC NULLS FIRST, r.risk_score ASC NULLS FIRST,
+         r.risk_label ASC NULLS FIRST, a.severity ASC NULLS FIRST, a.action ASC NULLS FIRST
+LIMIT 10
+"""
+
+EVENTS_FOR_REGISTERED_CARDS_SQL = """
+SELECT 'transactions' AS table_name, event_id AS row_id, card_id, transaction_timestamp AS event_time, raw_event
+FROM txn_store WHERE card_id IN (SELECT card_id FROM cards)
+UNION ALL
+SELECT 'risk_scores', risk_event_id, card_id, evaluated_at, raw_event
+FROM risk_store WHERE card_id IN (SELECT card_id FROM cards)
+UNION ALL
+SELECT 'alerts', alert_id, card_id, created_at, raw_event
+FROM alert_store WHERE card_id IN (SELECT card_id FROM cards)
+"""
+
+ALL_TRANSACTIONS_BETWEEN_SQL = "SELECT * FROM txn_store"
+
+RISK_FOR_STORED_TRANSACTIONS_SQL = """
+SELECT * FROM risk_store WHERE transaction_event_id IN (SELECT event_id FROM txn_store)
+"""
+
+CRITICAL_ALERTS_SQL = "SELECT * FROM alert_store WHERE severity = 'CRITICAL'"
