@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardwatch.functions.text import iso_timestamp, json_keys, utf8_text
+from cardwatch.operators.fence import computed_once
 from cardwatch.schemas import (
     ALERT_BODY,
     RISK_EVENT_BODY,
@@ -140,12 +141,17 @@ def decode_transactions(
 
 def valid_transactions(decoded: DataFrame) -> DataFrame:
     """Rows of `decode_transactions` that can be scored."""
-    return decoded.where(F.col("reject_reason").isNull())
+    return computed_once(decoded).where(F.col("reject_reason").isNull())
 
 
 def quarantined(decoded: DataFrame) -> DataFrame:
     """Rows of `decode_transactions` that scoring must set aside, with their reason."""
-    return decoded.where(F.col("reject_reason").isNotNull())
+    return computed_once(decoded).where(F.col("reject_reason").isNotNull())
+
+
+def valid_events(decoded: DataFrame) -> DataFrame:
+    """Decoded risk events or alerts without a reject reason."""
+    return computed_once(decoded).where(F.col("reject_reason").isNull())
 
 
 def decode_risk_events(messages: DataFrame) -> DataFrame:

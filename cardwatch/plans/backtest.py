@@ -15,7 +15,7 @@ from cardwatch.config import DEFAULT_PATTERNS, DEFAULT_RULES, HIGH, LOW, MEDIUM,
 from cardwatch.operators import injection
 from cardwatch.operators.decode import decode_transactions, valid_transactions
 from cardwatch.operators.scoring import apply_rules, attach_home_devices
-from cardwatch.sources.tables import read_table
+from cardwatch.sources.tables import read_table, read_topic
 
 TXN_FIELDS = (
     "partition",
@@ -32,7 +32,7 @@ PATTERN_FLAGS = (("high_value", "high_value"), ("foreign", "foreign"), ("new_dev
 
 
 def _transactions(spark: SparkSession, folder: str) -> DataFrame:
-    messages = read_table(spark, folder, "txn_topic")
+    messages = read_topic(spark, folder)
     return valid_transactions(decode_transactions(messages)).select(*TXN_FIELDS)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardwatch.config import DEFAULT_POLICY, DEFAULT_RULES, AlertPolicy, RuleSet
 from cardwatch.operators import submissions
 from cardwatch.operators.decode import decode_transactions, valid_transactions
-from cardwatch.sources.tables import read_table
+from cardwatch.sources.tables import read_table, read_topic
 
 
 def validate_submissions(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,7 +24,7 @@ def submission_verdicts(
     spark: SparkSession, folder: str, rules: RuleSet = DEFAULT_RULES, policy: AlertPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Each request's verdict after validation, scoring after the topic, and alerting."""
-    topic_valid = valid_transactions(decode_transactions(read_table(spark, folder, "txn_topic")))
+    topic_valid = valid_transactions(decode_transactions(read_topic(spark, folder)))
     return submissions.submission_verdicts(
         read_table(spark, folder, "form_requests"),
         read_table(spark, folder, "cards"),

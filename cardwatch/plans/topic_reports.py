@@ -35,7 +35,7 @@ from cardwatch.operators.scoring import (
     signal_new_device,
 )
 from cardwatch.plans.reports import ranked
-from cardwatch.sources.tables import read_table
+from cardwatch.sources.tables import read_table, read_topic
 
 BROKER_TIME = "broker_time"
 
@@ -45,7 +45,7 @@ def _count_if(cond: Column) -> Column:
 
 
 def _valid(spark: SparkSession, folder: str) -> DataFrame:
-    messages = read_table(spark, folder, "txn_topic")
+    messages = read_topic(spark, folder)
     return valid_transactions(decode_transactions(messages, broker_time=BROKER_TIME))
 
 
@@ -130,7 +130,7 @@ def shared_devices(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per broker day and reject reason: quarantined messages, cards, share of the day."""
-    decoded = decode_transactions(read_table(spark, folder, "txn_topic"), broker_time=BROKER_TIME)
+    decoded = decode_transactions(read_topic(spark, folder), broker_time=BROKER_TIME)
     per_day_reason = decoded.groupBy(utc_date(F.col(BROKER_TIME)).alias("day"), "reject_reason").agg(
         F.count(F.lit(1)).alias("messages"), F.count_distinct("card_id").alias("cards")
     )
