@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from cardwatch.config import DEFAULT_PATTERNS, FraudPatterns
 from cardwatch.functions.draws import hash_draw, pick, uniform_cents
 from cardwatch.operators.scoring import home_devices
+from cardwatch.operators.skew import salted_join
+from cardwatch.session import materialize
 
 ROW_ID = ("partition", "offset")
 
@@ -80,20 +82,25 @@ def inject_new_device(
     `homes` (card_id, home_device_id) defaults to the home devices of `rows`.
     The replacement is uniform over the pool without the home device: draw an
     index among N-1 (or N when the home device is not in the pool) and step
-    over the home device's index. Lookups are equi-joins on the index; the
-    pool size is one scalar counted up front.
+    over the home device's index. The per-card table is written once and
+    joined with hot cards salted; the pool lookup is an equi-join on the
+    index; the pool size is one scalar counted up front.
     """
     pool = indexed_devices(devices)
     pool_size = pool.count()
     if homes is None:
         homes = home_devices(rows)
-    home_idx = homes.select("card_id", "home_device_id").join(
-        pool.select(F.col("device_id").alias("home_device_id"), F.col("device_index").alias("_home_index")),
-        on="home_device_id",
-        how="left",
+    home_idx = materialize(
+        homes.select("card_id", "home_device_id", "message_count").join(
+            pool.select(F.col("device_id").alias("home_device_id"), F.col("device_index").alias("_home_index")),
+            on="home_device_id",
+            how="left",
+        ).select("card_id", "_home_index", "message_count")
     )
     fired = _draw(seed, "new_device", row_id) < F.lit(patterns.new_device_rate)
-    with_home = rows.join(home_idx.select("card_id", "_home_index"), on="card_id", how="left")
+    with_home = salted_join(rows, home_idx, "card_id", row_id=row_id, count_col="message_count", how="left").drop(
+        "message_count"
+    )
     choices = F.lit(pool_size) - F.when(F.col("_home_index").isNotNull(), 1).otherwise(0)
     raw_idx = (F.floor(_draw(seed, "new_device_pick", row_id) * choices) + 1).cast("int")
     idx = F.when(F.col("_home_index").isNotNull() & (raw_idx >= F.col("_home_index")), raw_idx + 1).otherwise(raw_idx)

@@ -28,6 +28,22 @@ def hot_keys(per_key: DataFrame, key: str, count_col: str, fraction: float = DEF
     return per_key.where(F.col(count_col) >= total * F.lit(float(fraction))).select(key)
 
 
+def _join_with_salt(
+    big: DataFrame, small: DataFrame, key: str, hot: DataFrame, row_id: Sequence[str], how: str, buckets: int
+) -> DataFrame:
+    """Spread the rows of hot keys over `buckets` salts; copy their small-side row per salt."""
+    flags = F.broadcast(hot.select(key).withColumn("_hot", F.lit(True)))
+    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in row_id]), F.lit(buckets))).otherwise(
+        F.lit(0).cast("bigint")
+    )
+    big_salted = big.join(flags, on=key, how="left").withColumn("_salt", salt).drop("_hot")
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0).cast("bigint"), F.lit(buckets - 1).cast("bigint"))).otherwise(
+        F.array(F.lit(0).cast("bigint"))
+    )
+    small_salted = small.join(flags, on=key, how="left").withColumn("_salt", F.explode(copies)).drop("_hot")
+    return big_salted.join(small_salted, on=[key, "_salt"], how=how).drop("_salt")
+
+
 def salted_join(
     big: DataFrame,
     per_key: DataFrame,
@@ -44,13 +60,24 @@ def salted_join(
     retried task salts identically); `count_col` in `per_key` counts the rows
     each key has in `big`. `how` is inner or left.
     """
-    hot = F.broadcast(hot_keys(per_key, key, count_col, fraction).withColumn("_hot", F.lit(True)))
-    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in row_id]), F.lit(buckets))).otherwise(
-        F.lit(0).cast("bigint")
-    )
-    big_salted = big.join(hot, on=key, how="left").withColumn("_salt", salt).drop("_hot")
-    copies = F.when(F.col("_hot"), F.sequence(F.lit(0).cast("bigint"), F.lit(buckets - 1).cast("bigint"))).otherwise(
-        F.array(F.lit(0).cast("bigint"))
-    )
-    small_salted = per_key.join(hot, on=key, how="left").withColumn("_salt", F.explode(copies)).drop("_hot")
-    return big_salted.join(small_salted, on=[key, "_salt"], how=how).drop("_salt")
+    hot = hot_keys(per_key, key, count_col, fraction)
+    return _join_with_salt(big, per_key, key, hot, row_id, how, buckets)
+
+
+def skew_safe_join(
+    big: DataFrame,
+    small: DataFrame,
+    key: str,
+    row_id: Sequence[str],
+    how: str = "inner",
+    fraction: float = DEFAULT_HOT_FRACTION,
+    buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """`big.join(small, key, how)` for a `small` side with one row per key.
+
+    Hot keys are counted on `big` itself (a scan of the key column only, with
+    map-side partial counts), then the join is salted as in `salted_join`.
+    """
+    counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("_key_rows"))
+    hot = hot_keys(counts, key, "_key_rows", fraction)
+    return _join_with_salt(big, small, key, hot, row_id, how, buckets)

@@ -28,6 +28,7 @@ from cardwatch.operators.alerts import apply_alert_policy as policy_rows
 from cardwatch.operators.decode import decode_transactions, valid_transactions
 from cardwatch.operators.loading import RISK_STORE_COLUMNS, insert_if_absent, risk_store_rows
 from cardwatch.operators.scoring import apply_rules, attach_home_devices, risk_event_id
+from cardwatch.operators.skew import skew_safe_join
 from cardwatch.sources.tables import read_table
 
 BLOCK_CARD = "BLOCK_CARD"
@@ -184,7 +185,7 @@ def transactions_after_block(spark: SparkSession, folder: str) -> DataFrame:
     """Stored transactions on a card made after it was first told to block."""
     blocks = first_blocks(read_table(spark, folder, "alert_store")).select("card_id", "first_block_at")
     txn = read_table(spark, folder, "txn_store").select("event_id", "card_id", "transaction_timestamp", "amount")
-    joined = txn.join(blocks, on="card_id", how="inner").where(
+    joined = skew_safe_join(txn, blocks, "card_id", row_id=("event_id",)).where(
         F.col("transaction_timestamp") > F.col("first_block_at")
     )
     return joined.select(
