@@ -138,6 +138,7 @@ def apply_rules(
         foreign.alias("_foreign"),
         new.alias("_new"),
         atm.alias("_atm"),
+        (clock if clock is not None else F.current_timestamp()).alias("_clock"),
     )
     sig = [F.col("_high"), F.col("_foreign"), F.col("_new"), F.col("_atm")]
     points = risk_points(*sig, rules=rules)
@@ -149,7 +150,7 @@ def apply_rules(
         risk_score(points).alias("risk_score"),
         risk_label(points, rules).alias("risk_label"),
         risk_reasons(*sig).alias("reasons"),
-        (clock if clock is not None else F.current_timestamp()).alias("evaluated_at"),
+        F.col("_clock").alias("evaluated_at"),
     )
 
 
@@ -204,20 +205,3 @@ def score_transactions(
     """
     with_home = attach_home_devices(valid, order, history)
     return apply_rules(with_home, rules, clock=clock, keep=tuple(order))
-
-
-def scored_with_messages(
-    valid: DataFrame,
-    rules: RuleSet = DEFAULT_RULES,
-    order: Sequence[str] = ARRIVAL_ORDER,
-    clock: Column | None = None,
-    extra: Sequence[str] = (),
-) -> DataFrame:
-    """Scored rows side by side with message fields named in `extra`.
-
-    Analytics that group scored rows by a message field use this instead of
-    joining scores back to messages, which would cost another shuffle.
-    """
-    with_home = attach_home_devices(valid, order)
-    keep = tuple(order) + tuple(c for c in extra if c not in order and c not in ("card_id",))
-    return apply_rules(with_home, rules, clock=clock, keep=keep)

@@ -35,6 +35,7 @@ from cardwatch.operators.scoring import (
     signal_new_device,
 )
 from cardwatch.plans.reports import ranked
+from cardwatch.plans.scoring import SCORED_MESSAGES_CTE
 from cardwatch.sources.tables import read_table, read_topic
 
 BROKER_TIME = "broker_time"
@@ -269,3 +270,121 @@ def approx_daily_active_cards(spark: SparkSession, folder: str, rsd: float = 0.0
     return _valid(spark, folder).groupBy(utc_date(F.col(BROKER_TIME)).alias("day")).agg(
         F.approx_count_distinct("card_id", rsd).alias("approx_cards")
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views under their file names, UTC
+# session), used by the tests to check the DataFrame plans above.
+
+RULE_HIT_RATES_SQL = SCORED_MESSAGES_CTE + """
+SELECT CAST(broker_time AS DATE) AS day, r.reason, count(*) AS scored_rows,
+       count(*) FILTER (WHERE list_contains(reasons, r.reason)) AS fired_rows,
+       count(*) FILTER (WHERE list_contains(reasons, r.reason)) / count(*) AS fired_share
+FROM scored CROSS JOIN (VALUES ('HIGH_AMOUNT'), ('FOREIGN_COUNTRY'), ('NEW_DEVICE'), ('ATM_ANOMALY')) r(reason)
+GROUP BY 1, 2
+"""
+
+DAILY_LABEL_MIX_SQL = SCORED_MESSAGES_CTE + """
+, days AS (SELECT CAST(broker_time AS DATE) AS day, risk_label FROM scored)
+SELECT d.day, l.risk_label, count(x.risk_label) AS rows,
+       count(x.risk_label) / (SELECT count(*) FROM days WHERE days.day = d.day) AS share
+FROM (SELECT DISTINCT day FROM days) d
+CROSS JOIN (VALUES ('LOW'), ('MEDIUM'), ('HIGH')) l(risk_label)
+LEFT JOIN days x ON x.day = d.day AND x.risk_label = l.risk_label
+GROUP BY 1, 2
+"""
+
+TOP_RISKY_CARDS_SQL = SCORED_MESSAGES_CTE + """
+, per_card AS (
+  SELECT card_id, count(*) FILTER (WHERE risk_label = 'HIGH') AS high_rows, count(*) AS scored_rows
+  FROM scored GROUP BY card_id HAVING count(*) FILTER (WHERE risk_label = 'HIGH') > 0
+)
+SELECT CAST(row_number() OVER (ORDER BY high_rows DESC, card_id) AS INTEGER) AS rank, card_id, high_rows, scored_rows
+FROM per_card ORDER BY rank LIMIT 10
+"""
+
+LATE_ARRIVALS_SQL = SCORED_MESSAGES_CTE + """
+, timed AS (
+  SELECT "partition", "offset", event_id, card_id, broker_time,
+         CASE WHEN regexp_matches(ts_text, '^\\d{4}-\\d{2}-\\d{2}[T ]\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?(Z|[+-]\\d{2}(:?\\d{2})?)?$')
+              THEN try_cast(ts_text AS TIMESTAMPTZ) END AS event_time
+  FROM valid
+)
+SELECT "partition", "offset", event_id, card_id, event_time, broker_time,
+       (epoch_us(broker_time) - epoch_us(event_time)) / 1e6 AS lateness_seconds
+FROM timed
+WHERE event_time IS NOT NULL AND (epoch_us(broker_time) - epoch_us(event_time)) / 1e6 > 300
+"""
+
+SHARED_DEVICES_SQL = SCORED_MESSAGES_CTE + """
+SELECT device_id, count(DISTINCT card_id) AS cards, count(*) AS messages,
+       min(broker_time) AS first_seen, max(broker_time) AS last_seen
+FROM valid WHERE device_id IS NOT NULL
+GROUP BY device_id HAVING count(DISTINCT card_id) >= 2
+"""
+
+QUARANTINE_SUMMARY_SQL = SCORED_MESSAGES_CTE + """
+, days AS (SELECT CAST(broker_time AS DATE) AS day, reject_reason, card_id FROM decoded)
+SELECT day, reject_reason, count(*) AS messages, count(DISTINCT card_id) AS cards,
+       count(*) / (SELECT count(*) FROM days d2 WHERE d2.day = days.day) AS share
+FROM days WHERE reject_reason IS NOT NULL
+GROUP BY day, reject_reason
+"""
+
+CONFLICTING_REDELIVERIES_SQL = SCORED_MESSAGES_CTE + """
+SELECT event_id, count(*) AS messages, count(DISTINCT raw_event) AS distinct_bodies,
+       arg_min("partition", ("partition", "offset")) AS first_partition,
+       arg_min("offset", ("partition", "offset")) AS first_offset,
+       min(amount) <> max(amount) AS amounts_differ
+FROM valid GROUP BY event_id HAVING count(*) >= 2
+"""
+
+UNKNOWN_CARDS_SQL = SCORED_MESSAGES_CTE + """
+SELECT card_id, count(*) AS message_count,
+       arg_min("partition", ("partition", "offset")) AS first_partition,
+       arg_min("offset", ("partition", "offset")) AS first_offset
+FROM valid WHERE card_id NOT IN (SELECT card_id FROM cards)
+GROUP BY card_id
+"""
+
+CARD_ACTIVITY_DAILY_SQL = SCORED_MESSAGES_CTE + """
+, timed AS (
+  SELECT *, CASE WHEN regexp_matches(ts_text,
+                 '^\\d{4}-\\d{2}-\\d{2}[T ]\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?(Z|[+-]\\d{2}(:?\\d{2})?)?$')
+                 THEN try_cast(ts_text AS TIMESTAMPTZ) END AS event_time
+  FROM valid
+), firsts AS (
+  SELECT * FROM timed WHERE event_time IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY "partition", "offset") = 1
+)
+SELECT card_id, CAST(event_time AS DATE) AS day, count(*) AS txn_count, sum(amount) AS total_amount,
+       count(DISTINCT device_id) AS distinct_devices,
+       count(*) FILTER (WHERE country IS DISTINCT FROM 'US') AS foreign_count
+FROM firsts GROUP BY 1, 2
+"""
+
+COUNTRY_EXPOSURE_SQL = SCORED_MESSAGES_CTE + """
+SELECT country, count(*) AS scored_rows, sum(amount) AS total_amount,
+       count(*) FILTER (WHERE risk_label = 'HIGH') AS high_rows,
+       count(*) FILTER (WHERE risk_label = 'HIGH') / count(*) AS high_share
+FROM scored GROUP BY country
+"""
+
+MERCHANT_RISK_SQL = SCORED_MESSAGES_CTE + """
+SELECT transaction_type, merchant_category, count(*) AS scored_rows, avg(risk_score) AS avg_score,
+       count(*) FILTER (WHERE risk_label = 'HIGH') AS high_rows
+FROM scored GROUP BY 1, 2
+"""
+
+THRESHOLD_WHAT_IF_SQL = SCORED_MESSAGES_CTE + """
+, candidates AS (SELECT * FROM (VALUES (500.0), (800.0), (1000.0), (1500.0)) c(threshold)),
+relabelled AS (
+  SELECT c.threshold,
+         least(40 * coalesce(s.amount >= c.threshold, false)::INT + 30 * s.s_foreign::INT
+               + 20 * s.s_new::INT + 30 * s.s_atm::INT, 100) AS pts
+  FROM points s CROSS JOIN candidates c
+)
+SELECT CAST(c.threshold AS DOUBLE) AS threshold, l.risk_label,
+       (SELECT count(*) FROM relabelled r WHERE r.threshold = c.threshold
+          AND (CASE WHEN r.pts >= 70 THEN 'HIGH' WHEN r.pts >= 30 THEN 'MEDIUM' ELSE 'LOW' END) = l.risk_label) AS rows
+FROM candidates c CROSS JOIN (VALUES ('LOW'), ('MEDIUM'), ('HIGH')) l(risk_label)
+"""
