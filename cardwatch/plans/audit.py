@@ -488,3 +488,11 @@ SELECT s.event_id, s.card_id, s.transaction_timestamp, m.alert_id IS NOT NULL AS
        m.alert_id, m.severity, m.action, m.created_at
 FROM s LEFT JOIN m ON m.event_id = s.event_id AND m.rn = 1
 """
+
+REVIEW_SAMPLE_SQL = """
+SELECT alert_id, risk_event_id, transaction_event_id, card_id, severity, action, created_at
+FROM alert_store
+WHERE action = 'REVIEW_TRANSACTION'
+  AND CAST(('0x' || substr(md5(concat_ws(':', '0', 'review_sample', alert_id)), 1, 8)) AS BIGINT)
+      / 4294967296.0 < 0.05
+"""

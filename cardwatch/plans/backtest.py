@@ -15,6 +15,7 @@ from cardwatch.config import DEFAULT_PATTERNS, DEFAULT_RULES, HIGH, LOW, MEDIUM,
 from cardwatch.operators import injection
 from cardwatch.operators.decode import decode_transactions, valid_transactions
 from cardwatch.operators.scoring import apply_rules, attach_home_devices
+from cardwatch.plans.scoring import SCORED_MESSAGES_CTE
 from cardwatch.sources.tables import read_table, read_topic
 
 TXN_FIELDS = (
@@ -107,3 +108,95 @@ def backtest_rules(
         _transactions(spark, folder), seed, read_table(spark, folder, "devices"), patterns
     )
     return backtest(planted, rules)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their file names),
+# used by the tests to check the DataFrame plans above. Draws use seed 7, as
+# the jobs do by default.
+
+
+def _draw_sql(name: str) -> str:
+    return (
+        "(CAST(('0x' || substr(md5(concat_ws(':', '7', '" + name + "', \"partition\", \"offset\")), 1, 8)) AS BIGINT)"
+        " / 4294967296.0)"
+    )
+
+
+def _cents_sql(name: str, lo: int, hi: int) -> str:
+    return f"(CAST(floor({_draw_sql(name)} * {hi - lo + 1}) + {lo} AS DOUBLE) / 100.0)"
+
+
+def _pick_sql(name: str, values) -> str:
+    items = ", ".join(f"'{v}'" for v in values)
+    return f"([{items}])[CAST(floor({_draw_sql(name)} * {len(values)}) AS INTEGER) + 1]"
+
+
+_FOREIGN = ("GB", "NG", "RU", "CN", "BR", "IN", "MX", "JP", "DE", "AE")
+
+_TXN = """
+SELECT "partition", "offset", event_id, card_id, transaction_type, merchant_category, amount, country, device_id
+FROM valid
+"""
+
+INJECT_HIGH_VALUE_SQL = SCORED_MESSAGES_CTE + f"""
+, base AS ({_TXN}), flagged AS (SELECT *, {_draw_sql('high_value')} < 0.1 AS fired FROM base)
+SELECT "partition", "offset", event_id, card_id,
+  CASE WHEN fired THEN {_pick_sql('high_value_type', ('online_purchase', 'high_value_retail'))}
+       ELSE transaction_type END AS transaction_type,
+  CASE WHEN fired THEN {_pick_sql('high_value_merchant', ('electronics', 'e-commerce', 'luxury_goods'))}
+       ELSE merchant_category END AS merchant_category,
+  CASE WHEN fired THEN {_cents_sql('high_value_amount', 80000, 250000)} ELSE amount END AS amount,
+  country, device_id, fired
+FROM flagged
+"""
+
+INJECT_FOREIGN_SQL = SCORED_MESSAGES_CTE + f"""
+, base AS ({_TXN}), flagged AS (SELECT *, {_draw_sql('foreign')} < 0.08 AS fired FROM base)
+SELECT "partition", "offset", event_id, card_id, transaction_type, merchant_category, amount,
+  CASE WHEN fired THEN {_pick_sql('foreign_country', _FOREIGN)} ELSE country END AS country,
+  device_id, fired
+FROM flagged
+"""
+
+INJECT_ATM_ANOMALY_SQL = SCORED_MESSAGES_CTE + f"""
+, base AS ({_TXN}), flagged AS (
+  SELECT *, {_draw_sql('atm_anomaly')} < 0.04 AS fired, {_draw_sql('atm_abroad')} < 0.5 AS abroad FROM base
+)
+SELECT "partition", "offset", event_id, card_id,
+  CASE WHEN fired THEN 'atm_withdrawal' ELSE transaction_type END AS transaction_type,
+  CASE WHEN fired THEN 'atm' ELSE merchant_category END AS merchant_category,
+  CASE WHEN fired THEN {_cents_sql('atm_amount', 50000, 200000)} ELSE amount END AS amount,
+  CASE WHEN fired AND abroad THEN {_pick_sql('atm_country', _FOREIGN)} ELSE country END AS country,
+  device_id, fired
+FROM flagged
+"""
+
+INJECT_NEW_DEVICE_SQL = SCORED_MESSAGES_CTE + f"""
+, base AS ({_TXN}),
+pool AS (SELECT device_id, row_number() OVER (ORDER BY device_id) AS device_index
+         FROM (SELECT DISTINCT device_id FROM devices WHERE device_id IS NOT NULL)),
+pool_size AS (SELECT count(*) AS n FROM pool),
+homes AS (
+  SELECT DISTINCT card_id, first_value(device_id) OVER (PARTITION BY card_id ORDER BY "partition", "offset"
+         ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS home_device_id
+  FROM base
+),
+home_index AS (SELECT h.card_id, p.device_index AS home_index FROM homes h LEFT JOIN pool p
+               ON p.device_id = h.home_device_id),
+picked AS (
+  SELECT b.*, hi.home_index,
+    (SELECT n FROM pool_size) - CASE WHEN hi.home_index IS NOT NULL THEN 1 ELSE 0 END AS choices,
+    {_draw_sql('new_device')} < 0.06 AS draw_fired,
+    {_draw_sql('new_device_pick')} AS pick_draw
+  FROM base b LEFT JOIN home_index hi USING (card_id)
+), indexed AS (
+  SELECT *, draw_fired AND choices > 0 AS fired,
+    CAST(floor(pick_draw * choices) + 1 AS INTEGER) AS raw_index
+  FROM picked
+)
+SELECT i."partition", i."offset", i.event_id, i.card_id, i.transaction_type, i.merchant_category, i.amount,
+  i.country,
+  CASE WHEN i.fired THEN p.device_id ELSE i.device_id END AS device_id, i.fired
+FROM indexed i LEFT JOIN pool p ON p.device_index =
+  CASE WHEN i.home_index IS NOT NULL AND i.raw_index >= i.home_index THEN i.raw_index + 1 ELSE i.raw_index END
+"""

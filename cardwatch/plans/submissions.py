@@ -42,3 +42,35 @@ def submission_messages(spark: SparkSession, folder: str) -> DataFrame:
     unique = submissions.unique_requests(read_table(spark, folder, "form_requests"))
     checked = submissions.validate_submissions(unique, read_table(spark, folder, "cards"), read_table(spark, folder, "devices"))
     return submissions.submission_messages(checked.where(F.size("violations") == 0))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their file names),
+# used by the tests to check the DataFrame plans above.
+
+VALIDATE_SUBMISSIONS_SQL = """
+WITH pairs(transaction_type, merchant_category) AS (VALUES
+  ('pos_purchase', 'grocery'), ('pos_purchase', 'fuel'), ('pos_purchase', 'pharmacy'),
+  ('pos_purchase', 'restaurant'), ('pos_purchase', 'clothing'),
+  ('online_purchase', 'e-commerce'), ('online_purchase', 'digital_goods'), ('online_purchase', 'online_marketplace'),
+  ('subscription', 'streaming'), ('subscription', 'saas'), ('subscription', 'news'), ('subscription', 'fitness'),
+  ('high_value_retail', 'electronics'), ('high_value_retail', 'jewelry'), ('high_value_retail', 'luxury_goods'),
+  ('high_value_retail', 'appliances'),
+  ('atm_withdrawal', 'atm'),
+  ('international_purchase', 'travel'), ('international_purchase', 'duty_free'),
+  ('international_purchase', 'foreign_retail'), ('international_purchase', 'hotel')
+)
+SELECT r.request_id, r.submitted_at, r.card_id, r.amount,
+  list_filter([
+    CASE WHEN r.card_id IS NULL OR r.card_id NOT IN (SELECT card_id FROM cards) THEN 'unknown_card' END,
+    CASE WHEN r.transaction_type IS NULL OR r.transaction_type NOT IN (SELECT transaction_type FROM pairs)
+         THEN 'unknown_type' END,
+    CASE WHEN r.transaction_type IN (SELECT transaction_type FROM pairs)
+          AND NOT EXISTS (SELECT 1 FROM pairs p WHERE p.transaction_type = r.transaction_type
+                          AND p.merchant_category = r.merchant_category) THEN 'merchant_mismatch' END,
+    CASE WHEN r.amount IS NULL OR isnan(r.amount) OR r.amount < 0.01 THEN 'bad_amount' END,
+    CASE WHEN r.country IS NULL OR r.country NOT IN ('US', 'GB', 'NG', 'RU', 'CN', 'BR', 'IN', 'MX', 'JP', 'DE', 'AE')
+         THEN 'unknown_country' END,
+    CASE WHEN r.device_id IS NULL OR r.device_id NOT IN (SELECT device_id FROM devices) THEN 'unknown_device' END
+  ], lambda x: x IS NOT NULL) AS violations
+FROM form_requests r
+"""
