@@ -58,14 +58,26 @@ def inject_foreign(
     return rows.withColumns({"country": F.when(fired, country).otherwise(F.col("country")), flag: fired})
 
 
-def indexed_devices(devices: DataFrame) -> DataFrame:
-    """Device pool numbered 1..N by device id.
+POOL_BUCKETS = 64
 
-    The numbering window has no partition key, so it runs in one task; the
-    device pool is a registry of fixed size, not event data.
+
+def indexed_devices(devices: DataFrame, buckets: int = POOL_BUCKETS) -> DataFrame:
+    """Device pool numbered 1..N, computed without sending the pool to one task.
+
+    Devices are spread over `buckets` by an md5 prefix of their id and
+    numbered within their bucket; each bucket's offset is the running total
+    of the smaller buckets, a window over at most `buckets` rows.
     """
     pool = devices.select("device_id").where(F.col("device_id").isNotNull()).distinct()
-    return pool.withColumn("device_index", F.row_number().over(Window.orderBy("device_id")))
+    bucket = (F.conv(F.substring(F.md5("device_id"), 1, 8), 16, 10).cast("bigint") % F.lit(buckets)).cast("int")
+    keyed = pool.withColumn("_bucket", bucket)
+    local = keyed.withColumn("_local", F.row_number().over(Window.partitionBy("_bucket").orderBy("device_id")))
+    sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    return local.join(F.broadcast(offsets.select("_bucket", "_offset")), on="_bucket").select(
+        "device_id", (F.col("_offset") + F.col("_local")).cast("int").alias("device_index")
+    )
 
 
 def inject_new_device(

@@ -23,7 +23,7 @@ from cardwatch.config import (
     RuleSet,
 )
 from cardwatch.functions.draws import hash_draw
-from cardwatch.functions.timeutil import plus_seconds, seconds_between, utc_hour
+from cardwatch.functions.timeutil import plus_seconds, seconds_between, utc_date, utc_hour
 from cardwatch.operators.alerts import apply_alert_policy as policy_rows
 from cardwatch.operators.decode import decode_transactions, valid_transactions
 from cardwatch.operators.loading import RISK_STORE_COLUMNS, insert_if_absent, risk_store_rows
@@ -376,6 +376,56 @@ def rescore_backfill(spark: SparkSession, folder: str, version: str = "v2", rule
     return insert_if_absent(rows, risk.select("risk_event_id"), "risk_event_id").select(*RISK_STORE_COLUMNS)
 
 
+
+def store_load_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day of the event and stored table: delay from the event's own time to its insert.
+
+    Transactions use transaction_timestamp -> created_at, risk rows
+    evaluated_at -> created_at, alerts created_at -> inserted_at. Rows without
+    an insert time are left out. The quantiles are sketches (rank error
+    1/10000), so a day of any size stays in bounded memory; counts and the
+    maximum are exact.
+    """
+    parts = [
+        ("transactions", read_table(spark, folder, "txn_store"), "transaction_timestamp", "created_at"),
+        ("risk_scores", read_table(spark, folder, "risk_store"), "evaluated_at", "created_at"),
+        ("alerts", read_table(spark, folder, "alert_store"), "created_at", "inserted_at"),
+    ]
+    out = None
+    for name, df, event_col, insert_col in parts:
+        lag = seconds_between(F.col(event_col), F.col(insert_col))
+        rows = df.where(F.col(insert_col).isNotNull() & F.col(event_col).isNotNull()).select(
+            F.lit(name).alias("table_name"), utc_date(F.col(event_col)).alias("day"), lag.alias("lag")
+        )
+        out = rows if out is None else out.unionByName(rows)
+    q = F.percentile_approx("lag", [0.5, 0.99], 10000)
+    return out.groupBy("table_name", "day").agg(
+        F.count(F.lit(1)).alias("rows"), q.alias("_q"), F.max("lag").alias("max_seconds")
+    ).select(
+        "table_name",
+        "day",
+        "rows",
+        F.col("_q")[0].alias("p50_seconds"),
+        F.col("_q")[1].alias("p99_seconds"),
+        "max_seconds",
+    )
+
+
+def card_product_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored alerts by card product and severity, with the cards involved.
+
+    Alerts of cards missing from the registry fall under a null product.
+    Alerts are aggregated per card first, so the registry join sees one row
+    per card.
+    """
+    alerts = read_table(spark, folder, "alert_store")
+    per_card = alerts.groupBy("card_id", "severity").agg(F.count(F.lit(1)).alias("_alerts"))
+    registry = read_table(spark, folder, "cards").select("card_id", "product")
+    joined = per_card.join(registry, on="card_id", how="left")
+    return joined.groupBy("product", "severity").agg(
+        F.sum("_alerts").alias("alerts"), F.count_distinct("card_id").alias("cards")
+    )
+
 # Reference SQL (DuckDB dialect, tables as views under their file names),
 # used by the tests to check the DataFrame plans above.
 
@@ -496,3 +546,26 @@ WHERE action = 'REVIEW_TRANSACTION'
   AND CAST(('0x' || substr(md5(concat_ws(':', '0', 'review_sample', alert_id)), 1, 8)) AS BIGINT)
       / 4294967296.0 < 0.05
 """
+
+STORE_LOAD_LAG_SQL = """
+WITH lags AS (
+  SELECT 'transactions' AS table_name, CAST(transaction_timestamp AS DATE) AS day,
+         (epoch_us(created_at) - epoch_us(transaction_timestamp)) / 1e6 AS lag
+  FROM txn_store WHERE created_at IS NOT NULL AND transaction_timestamp IS NOT NULL
+  UNION ALL
+  SELECT 'risk_scores', CAST(evaluated_at AS DATE), (epoch_us(created_at) - epoch_us(evaluated_at)) / 1e6
+  FROM risk_store WHERE created_at IS NOT NULL AND evaluated_at IS NOT NULL
+  UNION ALL
+  SELECT 'alerts', CAST(created_at AS DATE), (epoch_us(inserted_at) - epoch_us(created_at)) / 1e6
+  FROM alert_store WHERE inserted_at IS NOT NULL AND created_at IS NOT NULL
+)
+SELECT table_name, day, count(*) AS rows, quantile_cont(lag, 0.5) AS p50_seconds,
+       quantile_cont(lag, 0.99) AS p99_seconds, max(lag) AS max_seconds
+FROM lags GROUP BY 1, 2
+"""
+
+CARD_PRODUCT_RISK_SQL = """
+SELECT c.product, a.severity, count(*) AS alerts, count(DISTINCT a.card_id) AS cards
+FROM alert_store a LEFT JOIN cards c ON c.card_id = a.card_id
+GROUP BY 1, 2
+"""

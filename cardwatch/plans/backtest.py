@@ -173,8 +173,17 @@ FROM flagged
 
 INJECT_NEW_DEVICE_SQL = SCORED_MESSAGES_CTE + f"""
 , base AS ({_TXN}),
-pool AS (SELECT device_id, row_number() OVER (ORDER BY device_id) AS device_index
-         FROM (SELECT DISTINCT device_id FROM devices WHERE device_id IS NOT NULL)),
+bucketed AS (
+  SELECT device_id, CAST(CAST(('0x' || substr(md5(device_id), 1, 8)) AS BIGINT) % 64 AS INTEGER) AS bucket
+  FROM (SELECT DISTINCT device_id FROM devices WHERE device_id IS NOT NULL)
+),
+pool AS (
+  SELECT b.device_id, CAST(o.bucket_offset + row_number() OVER (PARTITION BY b.bucket ORDER BY b.device_id) AS INTEGER)
+         AS device_index
+  FROM bucketed b JOIN (SELECT bucket, coalesce(sum(n) OVER (ORDER BY bucket
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS bucket_offset
+                        FROM (SELECT bucket, count(*) AS n FROM bucketed GROUP BY bucket)) o USING (bucket)
+),
 pool_size AS (SELECT count(*) AS n FROM pool),
 homes AS (
   SELECT DISTINCT card_id, first_value(device_id) OVER (PARTITION BY card_id ORDER BY "partition", "offset"

@@ -272,6 +272,28 @@ def approx_daily_active_cards(spark: SparkSession, folder: str, rsd: float = 0.0
     )
 
 
+
+def unknown_devices(spark: SparkSession, folder: str) -> DataFrame:
+    """Device ids in valid messages that the device registry does not know.
+
+    Exact comparison, so a re-cased or padded id is unknown. Null devices are
+    not counted. Per device: messages, distinct cards, first position.
+    """
+    rows = _valid(spark, folder).where(F.col("device_id").isNotNull())
+    per_device = rows.groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("message_count"),
+        F.count_distinct("card_id").alias("cards"),
+        F.min(F.struct("partition", "offset")).alias("_first"),
+    )
+    registry = read_table(spark, folder, "devices").select("device_id")
+    return per_device.join(registry, on="device_id", how="left_anti").select(
+        "device_id",
+        "message_count",
+        "cards",
+        F.col("_first.partition").alias("first_partition"),
+        F.col("_first.offset").alias("first_offset"),
+    )
+
 # Reference SQL (DuckDB dialect, tables as views under their file names, UTC
 # session), used by the tests to check the DataFrame plans above.
 
@@ -388,3 +410,11 @@ SELECT CAST(c.threshold AS DOUBLE) AS threshold, l.risk_label,
           AND (CASE WHEN r.pts >= 70 THEN 'HIGH' WHEN r.pts >= 30 THEN 'MEDIUM' ELSE 'LOW' END) = l.risk_label) AS rows
 FROM candidates c CROSS JOIN (VALUES ('LOW'), ('MEDIUM'), ('HIGH')) l(risk_label)
 """
+
+UNKNOWN_DEVICES_SQL = SCORED_MESSAGES_CTE + """
+SELECT device_id, count(*) AS message_count, count(DISTINCT card_id) AS cards,
+       arg_min("partition", ("partition", "offset")) AS first_partition,
+       arg_min("offset", ("partition", "offset")) AS first_offset
+FROM valid WHERE device_id IS NOT NULL AND device_id NOT IN (SELECT device_id FROM devices)
+GROUP BY device_id
+"""

@@ -32,6 +32,7 @@ CASES = [
     (audit.transactions_after_block, audit.TRANSACTIONS_AFTER_BLOCK_SQL, False),
     (audit.hourly_alert_volume, audit.HOURLY_ALERT_VOLUME_SQL, False),
     (audit.correlate_alerts, audit.CORRELATE_ALERTS_SQL, False),
+    (audit.card_product_risk, audit.CARD_PRODUCT_RISK_SQL, False),
 ]
 
 
@@ -70,3 +71,17 @@ def test_matches_reference_sql(spark, sf_mid, duck, job, sql, ordered):
     got_rows = [tuple(r) for r in got.collect()]
     assert len(got.columns) == len(duck.description)
     assert _rows(got_rows, ordered) == _rows(want, ordered)
+
+
+def test_store_load_lag_against_exact_quantiles(spark, sf_mid, duck):
+    want = {(r[0], r[1]): r for r in duck.execute(audit.STORE_LOAD_LAG_SQL).fetchall()}
+    got = {(r["table_name"], r["day"]): r for r in audit.store_load_lag(spark, sf_mid).collect()}
+    assert set(got) == set(want)
+    for k, g in got.items():
+        w = want[k]
+        assert g["rows"] == w[2] and abs(g["max_seconds"] - w[5]) < 1e-6
+        lows = duck.execute(
+            "SELECT min(lag), max(lag) FROM (" + audit.STORE_LOAD_LAG_SQL.split("SELECT table_name")[0]
+            + "SELECT lag FROM lags WHERE table_name = ? AND day = ?)", [k[0], k[1]]
+        ).fetchone()
+        assert lows[0] <= g["p50_seconds"] <= lows[1] and lows[0] <= g["p99_seconds"] <= lows[1]
