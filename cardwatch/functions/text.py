@@ -44,8 +44,3 @@ def iso_timestamp(text: Column) -> Column:
     zoned = F.when(F.length(time_and_zone) > 0, text).otherwise(F.concat(text, F.lit("Z")))
     parsed = F.try_to_timestamp(F.regexp_replace(zoned, " ", "T"))
     return F.when(valid, parsed)
-
-
-def char_length(col: Column) -> Column:
-    """Number of Unicode characters."""
-    return F.char_length(col)

@@ -24,19 +24,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
-class Tables:
-    """Lazy accessors for the tables of one data folder."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return read_table(self.spark, self.folder, name)
-
-
 def spread_scan(df: DataFrame) -> DataFrame:
     """Spread a scan over the session's cores when it has fewer splits.
 
