@@ -569,3 +569,25 @@ SELECT c.product, a.severity, count(*) AS alerts, count(DISTINCT a.card_id) AS c
 FROM alert_store a LEFT JOIN cards c ON c.card_id = a.card_id
 GROUP BY 1, 2
 """
+
+STORED_SUBMISSION_VERDICTS_SQL = """
+WITH s AS (
+  SELECT event_id, card_id, transaction_timestamp FROM txn_store
+  WHERE json_extract_string(raw_event, '$.source') = 'ui'
+), m AS (
+  SELECT s.event_id, a.severity, a.action, a.card_id, a.raw_event,
+         row_number() OVER (PARTITION BY s.event_id ORDER BY a.created_at, a.alert_id) AS rn
+  FROM s JOIN alert_store a ON a.transaction_event_id = s.event_id
+   AND a.created_at >= s.transaction_timestamp
+   AND a.created_at < s.transaction_timestamp + INTERVAL 30 SECOND
+)
+SELECT s.event_id,
+  CASE WHEN m.event_id IS NULL THEN 'timed_out'
+       WHEN m.severity = 'INFO' THEN 'accepted' WHEN m.severity = 'WARNING' THEN 'flagged'
+       WHEN m.severity = 'CRITICAL' THEN 'blocked' END AS outcome,
+  m.action, m.card_id,
+  CAST(json_extract(m.raw_event, '$.risk_score') AS DOUBLE) AS risk_score,
+  CASE WHEN m.event_id IS NOT NULL
+       THEN coalesce(CAST(json_extract(m.raw_event, '$.reasons') AS VARCHAR[]), []) END AS reasons
+FROM s LEFT JOIN m ON m.event_id = s.event_id AND m.rn = 1
+"""
