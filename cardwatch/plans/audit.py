@@ -29,6 +29,7 @@ from cardwatch.operators.decode import decode_transactions, valid_transactions
 from cardwatch.operators.loading import RISK_STORE_COLUMNS, insert_if_absent, risk_store_rows
 from cardwatch.operators.scoring import apply_rules, attach_home_devices, risk_event_id
 from cardwatch.operators.skew import skew_safe_join
+from cardwatch.plans.scoring import scored_cte
 from cardwatch.sources.tables import read_table
 
 BLOCK_CARD = "BLOCK_CARD"
@@ -591,3 +592,18 @@ SELECT s.event_id,
        THEN coalesce(CAST(json_extract(m.raw_event, '$.reasons') AS VARCHAR[]), []) END AS reasons
 FROM s LEFT JOIN m ON m.event_id = s.event_id AND m.rn = 1
 """
+
+SCORE_DRIFT_SQL = scored_cte(
+    raw_sql="""
+  SELECT 0 AS "partition", 0 AS "offset", created_at AS broker_time, raw_event,
+         event_id AS store_event_id, created_at AS store_created_at
+  FROM txn_store
+""",
+    order_sql="store_created_at ASC NULLS LAST, store_event_id ASC NULLS LAST",
+    extra=", store_event_id",
+) + """
+SELECT r.risk_event_id, r.transaction_event_id, r.risk_score AS stored_score, r.risk_label AS stored_label,
+       s.risk_score AS rescored_score, s.risk_label AS rescored_label, s.reasons AS rescored_reasons,
+       coalesce(r.risk_score = s.risk_score AND r.risk_label = s.risk_label, false) AS agrees
+FROM risk_store r JOIN scored s ON s.store_event_id = r.transaction_event_id
+"""

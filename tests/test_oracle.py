@@ -33,6 +33,7 @@ CASES = [
     (audit.hourly_alert_volume, audit.HOURLY_ALERT_VOLUME_SQL, False),
     (audit.correlate_alerts, audit.CORRELATE_ALERTS_SQL, False),
     (audit.card_product_risk, audit.CARD_PRODUCT_RISK_SQL, False),
+    (audit.score_drift, audit.SCORE_DRIFT_SQL, False),
 ]
 
 
