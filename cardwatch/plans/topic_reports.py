@@ -45,13 +45,14 @@ def _count_if(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1)))
 
 
-def _valid(spark: SparkSession, folder: str) -> DataFrame:
+def valid_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid topic messages, decoded, with the broker time kept."""
     messages = read_topic(spark, folder)
     return valid_transactions(decode_transactions(messages, broker_time=BROKER_TIME))
 
 
 def _scored(spark: SparkSession, folder: str, extra: Sequence[str], rules: RuleSet = DEFAULT_RULES) -> DataFrame:
-    rows = attach_home_devices(_valid(spark, folder))
+    rows = attach_home_devices(valid_messages(spark, folder))
     keep = ("partition", "offset", *[c for c in extra if c not in ("partition", "offset")])
     return apply_rules(rows, rules, keep=keep)
 
@@ -105,7 +106,7 @@ def top_risky_cards(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, folder: str, threshold_seconds: float = 300.0) -> DataFrame:
     """Valid messages whose broker time is more than the threshold after their event time."""
-    rows = _valid(spark, folder).where(F.col("timestamp").isNotNull())
+    rows = valid_messages(spark, folder).where(F.col("timestamp").isNotNull())
     lateness = seconds_between(F.col("timestamp"), F.col(BROKER_TIME))
     return rows.select(
         "partition",
@@ -120,7 +121,7 @@ def late_arrivals(spark: SparkSession, folder: str, threshold_seconds: float = 3
 
 def shared_devices(spark: SparkSession, folder: str) -> DataFrame:
     """Devices used by two or more cards, with message counts and first/last broker times."""
-    rows = _valid(spark, folder).where(F.col("device_id").isNotNull())
+    rows = valid_messages(spark, folder).where(F.col("device_id").isNotNull())
     return rows.groupBy("device_id").agg(
         F.count_distinct("card_id").alias("cards"),
         F.count(F.lit(1)).alias("messages"),
@@ -144,7 +145,7 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def conflicting_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Event ids carried by two or more valid messages, and whether their content differs."""
-    rows = _valid(spark, folder)
+    rows = valid_messages(spark, folder)
     return rows.groupBy("event_id").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_distinct("raw_event").alias("distinct_bodies"),
@@ -163,7 +164,7 @@ def conflicting_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def unknown_cards(spark: SparkSession, folder: str) -> DataFrame:
     """Card ids in valid messages that the card registry does not know."""
-    rows = _valid(spark, folder)
+    rows = valid_messages(spark, folder)
     per_card = rows.groupBy("card_id").agg(
         F.count(F.lit(1)).alias("message_count"), F.min(F.struct("partition", "offset")).alias("_first")
     )
@@ -182,7 +183,7 @@ def card_activity_daily(spark: SparkSession, folder: str) -> DataFrame:
     Redeliveries are collapsed first: only the first message per event id
     counts.
     """
-    rows = _valid(spark, folder).where(F.col("timestamp").isNotNull()).select(
+    rows = valid_messages(spark, folder).where(F.col("timestamp").isNotNull()).select(
         "partition", "offset", "event_id", "card_id", "timestamp", "amount", "device_id", "country"
     )
     firsts = first_per_key(rows, "event_id")
@@ -225,7 +226,7 @@ def threshold_what_if(
     Home devices are computed once; each row is then scored under every
     candidate in the same pass, so the candidates cost no extra shuffle.
     """
-    rows = attach_home_devices(_valid(spark, folder))
+    rows = attach_home_devices(valid_messages(spark, folder))
     cand = F.explode(F.array(*[F.lit(float(t)) for t in thresholds])).alias("threshold")
     expanded = rows.select("amount", "country", "device_id", "home_device_id", "transaction_type", cand)
     high = F.coalesce(F.col("amount") >= F.col("threshold"), F.lit(False))
@@ -246,7 +247,7 @@ def threshold_what_if(
 
 def approx_devices_per_card(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Per card, a HyperLogLog++ estimate of its distinct non-null devices."""
-    return _valid(spark, folder).groupBy("card_id").agg(
+    return valid_messages(spark, folder).groupBy("card_id").agg(
         F.approx_count_distinct("device_id", rsd).alias("approx_devices")
     )
 
@@ -254,7 +255,7 @@ def approx_devices_per_card(spark: SparkSession, folder: str, rsd: float = 0.01)
 def approx_amount_quantiles(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
     """Per transaction type: exact row count and approximate 50/90/99th amount percentiles."""
     q = F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy)
-    return _valid(spark, folder).groupBy("transaction_type").agg(
+    return valid_messages(spark, folder).groupBy("transaction_type").agg(
         F.count(F.lit(1)).alias("rows"), q.alias("_q")
     ).select(
         "transaction_type",
@@ -267,7 +268,7 @@ def approx_amount_quantiles(spark: SparkSession, folder: str, accuracy: int = 10
 
 def approx_daily_active_cards(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Per broker day, a HyperLogLog++ estimate of the distinct cards transacting."""
-    return _valid(spark, folder).groupBy(utc_date(F.col(BROKER_TIME)).alias("day")).agg(
+    return valid_messages(spark, folder).groupBy(utc_date(F.col(BROKER_TIME)).alias("day")).agg(
         F.approx_count_distinct("card_id", rsd).alias("approx_cards")
     )
 
@@ -279,7 +280,7 @@ def unknown_devices(spark: SparkSession, folder: str) -> DataFrame:
     Exact comparison, so a re-cased or padded id is unknown. Null devices are
     not counted. Per device: messages, distinct cards, first position.
     """
-    rows = _valid(spark, folder).where(F.col("device_id").isNotNull())
+    rows = valid_messages(spark, folder).where(F.col("device_id").isNotNull())
     per_device = rows.groupBy("device_id").agg(
         F.count(F.lit(1)).alias("message_count"),
         F.count_distinct("card_id").alias("cards"),
