@@ -30,7 +30,8 @@ from cardwatch.operators.loading import RISK_STORE_COLUMNS, insert_if_absent, ri
 from cardwatch.operators.scoring import apply_rules, attach_home_devices, risk_event_id
 from cardwatch.operators.skew import skew_safe_join
 from cardwatch.plans.scoring import scored_cte
-from cardwatch.sources.tables import read_table
+from cardwatch.session import materialize
+from cardwatch.sources.tables import read_table, table_path
 
 BLOCK_CARD = "BLOCK_CARD"
 
@@ -427,6 +428,16 @@ def card_product_risk(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("_alerts").alias("alerts"), F.count_distinct("card_id").alias("cards")
     )
 
+
+def run_rescore_backfill(spark: SparkSession, store_folder: str, version: str, rules: RuleSet = DEFAULT_RULES) -> int:
+    """Append the re-scoring under `version` to the risk store; returns rows added.
+
+    Rerunning with the same version adds nothing.
+    """
+    added = materialize(rescore_backfill(spark, store_folder, version, rules))
+    added.write.mode("append").parquet(table_path(store_folder, "risk_store"))
+    return added.count()
+
 # Reference SQL (DuckDB dialect, tables as views under their file names),
 # used by the tests to check the DataFrame plans above.
 

@@ -41,9 +41,9 @@ def materialize(df):
     """Compute a small intermediate table once and cut its lineage.
 
     The table is checkpointed to the folder named by `spark.checkpoint.dir`,
-    so a lost executor does not force recomputing it. Use it only for tables
-    that are read more than once and are much smaller than their inputs, such
-    as one row per card.
+    so a lost executor does not force recomputing it. Use it for tables that
+    are read more than once and are much smaller than their inputs: one row
+    per card, or narrow derived rows such as scores without message bodies.
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)

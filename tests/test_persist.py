@@ -48,3 +48,27 @@ def test_jdbc_landing_is_idempotent(spark, sf_small, workdir):
     assert all(first[t]["rows_added"] > 0 for t in first)
     assert all(second[t]["rows_added"] == 0 for t in second)
     assert {t: r["rows_after"] for t, r in first.items()} == {t: r["rows_before"] for t, r in second.items()}
+
+
+def test_batch_load_twice_adds_nothing(spark, sf_small, workdir):
+    stores = f"{workdir}/stores"
+    streams.copy_stores(spark, sf_small, stores)
+    topic = f"{sf_small}/txn_topic.parquet"
+    first = {r["table_name"]: r for r in loading.run_load(spark, topic, stores, f"{workdir}/q1").collect()}
+    second = {r["table_name"]: r for r in loading.run_load(spark, topic, stores, f"{workdir}/q2").collect()}
+    assert first["transactions"]["rows_added"] == loading.load_transactions(spark, sf_small).count()
+    assert first["risk_scores"]["rows_added"] == loading.load_risk_scores(spark, sf_small).count()
+    assert all(r["rows_added"] == 0 for r in second.values())
+    quarantined = spark.read.parquet(f"{workdir}/q1")
+    assert quarantined.count() == loading.constraint_violations(spark, sf_small).where("size(violations) > 0").count()
+
+
+def test_rescore_backfill_once_per_version(spark, sf_small, workdir):
+    from cardwatch.plans import audit
+
+    stores = f"{workdir}/stores"
+    streams.copy_stores(spark, sf_small, stores)
+    n = audit.run_rescore_backfill(spark, stores, "v9")
+    assert n > 0
+    assert audit.run_rescore_backfill(spark, stores, "v9") == 0
+    assert audit.run_rescore_backfill(spark, stores, "v10") == n
