@@ -77,7 +77,7 @@ def unique_requests(requests: DataFrame) -> DataFrame:
     return first_per_key(requests, "request_id", order=("submitted_at", "amount"))
 
 
-def submission_transactions(valid_requests: DataFrame) -> DataFrame:
+def prepare_submissions(valid_requests: DataFrame) -> DataFrame:
     """Valid requests stamped as transactions: derived id, submission time, source ui."""
     return valid_requests.select(
         "request_id",
@@ -95,7 +95,7 @@ def submission_transactions(valid_requests: DataFrame) -> DataFrame:
 
 def submission_messages(valid_requests: DataFrame) -> DataFrame:
     """Valid requests as transaction messages keyed by card id, ready to publish."""
-    return encode_transactions(submission_transactions(valid_requests))
+    return encode_transactions(prepare_submissions(valid_requests))
 
 
 _ORDER_FIELDS = ("_kind", "_partition", "_offset", "_submitted_at", "_request_id")
@@ -134,7 +134,7 @@ def submission_verdicts(
     history = _ordered(topic_valid, 0, F.col("partition"), F.col("offset"), F.lit(None), F.lit(None))
     subs = _ordered(valid, 1, F.lit(None), F.lit(None), F.col("submitted_at"), F.col("request_id"))
     homes = home_devices(history.unionByName(subs), order=_ORDER_FIELDS).select("card_id", "home_device_id")
-    txns = submission_transactions(valid).join(homes, on="card_id", how="left")
+    txns = prepare_submissions(valid).join(homes, on="card_id", how="left")
     scored = apply_rules(txns, rules, keep=("request_id",))
     policy_cols = policy_lookup(F.col("risk_label"), policy)
     severity = policy_cols["severity"]
