@@ -59,7 +59,7 @@ def test_batch_load_twice_adds_nothing(spark, sf_small, workdir):
     assert first["transactions"]["rows_added"] == loading.load_transactions(spark, sf_small).count()
     assert first["risk_scores"]["rows_added"] == loading.load_risk_scores(spark, sf_small).count()
     assert all(r["rows_added"] == 0 for r in second.values())
-    quarantined = spark.read.parquet(f"{workdir}/q1")
+    quarantined = spark.read.parquet(f"{workdir}/q1/transactions")
     assert quarantined.count() == loading.constraint_violations(spark, sf_small).where("size(violations) > 0").count()
 
 
