@@ -64,3 +64,29 @@ def test_stream_alerts_equal_batch_alerts(spark, sf_small, workdir):
     streamed = decode_alerts(spark.read.parquet(f"{workdir}/alerts")).select(*cols)
     batch = build_alerts(spark, sf_small).select(*cols)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_end_to_end_restart_adds_each_row_once(spark, sf_small, workdir):
+    from cardwatch.plans import loading, streams
+    from cardwatch.sources.tables import read_table
+
+    src = _split_topic(spark, sf_small, f"{workdir}/topic", 4)
+    files = sorted(spark.read.parquet(src).inputFiles())
+    staged = f"{workdir}/staged"
+    os.makedirs(staged)
+    stores = f"{workdir}/stores"
+    streams.copy_stores(spark, sf_small, stores)
+    before = {n: read_table(spark, stores, n).count() for n in ("txn_store", "risk_store", "alert_store")}
+    for i, f in enumerate(files):
+        target = f"{staged}/f{i:03d}.parquet"
+        shutil.copy(f.replace("file://", "").replace("file:", ""), target)
+        os.utime(target, (1_700_000_000 + i, 1_700_000_000 + i))
+        if i == len(files) // 2:
+            _drain(jobs.start_end_to_end(spark, staged, stores, f"{workdir}/ckpt", max_files_per_trigger=1))
+    _drain(jobs.start_end_to_end(spark, staged, stores, f"{workdir}/ckpt", max_files_per_trigger=1))
+    added = {n: read_table(spark, stores, n).count() - before[n] for n in before}
+    assert added["txn_store"] == loading.load_transactions(spark, sf_small).count()
+    assert added["risk_store"] == loading.load_risk_scores(spark, sf_small).count()
+    assert added["alert_store"] == loading.load_alerts(spark, sf_small).count()
+    risk_ids = read_table(spark, stores, "risk_store").select("risk_event_id")
+    assert risk_ids.distinct().count() == risk_ids.count()
