@@ -438,7 +438,7 @@ def run_rescore_backfill(spark: SparkSession, store_folder: str, version: str, r
     added.write.mode("append").parquet(table_path(store_folder, "risk_store"))
     return added.count()
 
-# Reference SQL (DuckDB dialect, tables as views under their file names),
+# Equivalent SQL (DuckDB dialect, tables as views under their file names),
 # used by the tests to check the DataFrame plans above.
 
 APPLY_ALERT_POLICY_SQL = """

@@ -110,7 +110,7 @@ def backtest_rules(
     return backtest(planted, rules)
 
 
-# Reference SQL (DuckDB dialect, tables as views under their file names),
+# Equivalent SQL (DuckDB dialect, tables as views under their file names),
 # used by the tests to check the DataFrame plans above. Draws use seed 7, as
 # the jobs do by default.
 

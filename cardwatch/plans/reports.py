@@ -171,7 +171,7 @@ def ranked(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") -
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
 
-# Reference SQL (DuckDB dialect, stored tables as views under their file names),
+# Equivalent SQL (DuckDB dialect, stored tables as views under their file names),
 # used by the tests to check the DataFrame plans above.
 
 TABLE_COUNTS_SQL = """

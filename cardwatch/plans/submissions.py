@@ -45,7 +45,7 @@ def submission_messages(spark: SparkSession, folder: str) -> DataFrame:
     return submissions.submission_messages(checked.where(F.size("violations") == 0))
 
 
-# Reference SQL (DuckDB dialect, tables as views under their file names),
+# Equivalent SQL (DuckDB dialect, tables as views under their file names),
 # used by the tests to check the DataFrame plans above.
 
 _PAIRS = """pairs(transaction_type, merchant_category) AS (VALUES

@@ -295,7 +295,7 @@ def unknown_devices(spark: SparkSession, folder: str) -> DataFrame:
         F.col("_first.offset").alias("first_offset"),
     )
 
-# Reference SQL (DuckDB dialect, tables as views under their file names, UTC
+# Equivalent SQL (DuckDB dialect, tables as views under their file names, UTC
 # session), used by the tests to check the DataFrame plans above.
 
 RULE_HIT_RATES_SQL = SCORED_MESSAGES_CTE + """

@@ -1,4 +1,4 @@
-"""Store reports checked against reference SQL run by DuckDB on the same tables."""
+"""Store reports checked against equivalent SQL run by DuckDB on the same tables."""
 
 from __future__ import annotations
 
@@ -66,7 +66,7 @@ def duck(sf_mid):
 
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf_mid, duck, job, sql, ordered):
+def test_matches_equivalent_sql(spark, sf_mid, duck, job, sql, ordered):
     got = job(spark, sf_mid)
     want = duck.execute(sql).fetchall()
     got_rows = [tuple(r) for r in got.collect()]
