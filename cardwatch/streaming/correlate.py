@@ -78,12 +78,14 @@ def correlation_input(submissions: DataFrame, alerts: DataFrame) -> DataFrame:
     return both.withColumn("t_us", F.unix_micros("event_time"))
 
 
-def _ts(us):
-    return None if us is None else pd.Timestamp(int(us), unit="us")
-
-
 def _match_fn(timeout_seconds: int):
+    # Everything the function needs is local or captured here, so it pickles
+    # by value and Python workers need not import this package.
     window_us = int(timeout_seconds) * 1_000_000
+    columns = [f.name for f in OUTPUT_SCHEMA.fields]
+
+    def _ts(us):
+        return None if us is None else pd.Timestamp(int(us), unit="us")
 
     def fn(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         tid = key[0]
@@ -98,7 +100,7 @@ def _match_fn(timeout_seconds: int):
                 out.append((tid, card, _ts(ts_us), False, None, None, None, None))
             state.remove()
             if out:
-                yield pd.DataFrame(out, columns=[f.name for f in OUTPUT_SCHEMA.fields])
+                yield pd.DataFrame(out, columns=columns)
             return
         for chunk in chunks:
             for r in chunk.itertuples(index=False):
@@ -121,7 +123,7 @@ def _match_fn(timeout_seconds: int):
         state.update((has_sub, card, ts_us, emitted, json.dumps(pending)))
         state.setTimeoutTimestamp(max(deadline_ms, state.getCurrentWatermarkMs() + 1))
         if out:
-            yield pd.DataFrame(out, columns=[f.name for f in OUTPUT_SCHEMA.fields])
+            yield pd.DataFrame(out, columns=columns)
 
     return fn
 
