@@ -238,11 +238,14 @@ def threshold_what_if(
         rules=rules,
     )
     labelled = expanded.select("threshold", risk_label(points, rules).alias("risk_label"))
-    labels = (LOW, MEDIUM, HIGH)
-    per_threshold = labelled.groupBy("threshold").agg(
-        *[_count_if(F.col("risk_label") == F.lit(lab)).alias(f"_{lab}") for lab in labels]
+    counts = labelled.groupBy("threshold", "risk_label").agg(F.count(F.lit(1)).alias("rows"))
+    # Every candidate and label gets a row, zero when nothing scored so.
+    grid = spark.createDataFrame(
+        [(float(t), lab) for t in thresholds for lab in (LOW, MEDIUM, HIGH)], "threshold double, risk_label string"
+    )
+    return grid.join(counts, on=["threshold", "risk_label"], how="left").select(
+        "threshold", "risk_label", F.coalesce("rows", F.lit(0).cast("bigint")).alias("rows")
     )
-    return _unpivot(per_threshold, ["threshold"], [(lab, f"_{lab}") for lab in labels], "risk_label", "rows")
 
 
 def approx_devices_per_card(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
