@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardwatch.config import (
@@ -136,9 +136,11 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     per_day_reason = decoded.groupBy(utc_date(F.col(BROKER_TIME)).alias("day"), "reject_reason").agg(
         F.count(F.lit(1)).alias("messages"), F.count_distinct("card_id").alias("cards")
     )
-    day_totals = per_day_reason.groupBy("day").agg(F.sum("messages").alias("_day_total"))
-    rejected = per_day_reason.where(F.col("reject_reason").isNotNull())
-    return rejected.join(day_totals, on="day", how="inner").select(
+    # Day totals come from the aggregated rows (a handful per day), so the
+    # topic is scanned once.
+    day_total = F.sum("messages").over(Window.partitionBy("day"))
+    with_total = per_day_reason.withColumn("_day_total", day_total)
+    return with_total.where(F.col("reject_reason").isNotNull()).select(
         "day", "reject_reason", "messages", "cards", (F.col("messages") / F.col("_day_total")).alias("share")
     )
 
