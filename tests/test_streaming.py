@@ -90,3 +90,23 @@ def test_end_to_end_restart_adds_each_row_once(spark, sf_small, workdir):
     assert added["alert_store"] == loading.load_alerts(spark, sf_small).count()
     risk_ids = read_table(spark, stores, "risk_store").select("risk_event_id")
     assert risk_ids.distinct().count() == risk_ids.count()
+
+
+def test_home_table_keeps_first_device_across_batches_and_replays(spark, workdir):
+    from cardwatch.streaming.state import attach_from_home_table
+
+    schema = "partition int, offset bigint, card_id string, device_id string"
+    homes = f"{workdir}/homes"
+    # Cards and devices are made up for the test.
+    first = spark.createDataFrame([(0, 2, "c1", "dB"), (0, 1, "c1", "dA"), (0, 3, "c2", None)], schema)
+    second = spark.createDataFrame([(0, 4, "c1", "dC"), (0, 5, "c3", "dZ"), (0, 6, "c2", "dY")], schema)
+
+    def run(batch):
+        rows = attach_from_home_table(batch, homes, batch.count()).collect()
+        return {r["offset"]: r["home_device_id"] for r in rows}
+
+    assert run(first) == {1: "dA", 2: "dA", 3: None}
+    assert run(second) == {4: "dA", 5: "dZ", 6: None}
+    assert run(first) == {1: "dA", 2: "dA", 3: None}
+    table = spark.read.parquet(homes)
+    assert table.count() == table.select("card_id").distinct().count() == 3
