@@ -138,3 +138,15 @@ def test_invalid_messages_never_set_home_device(spark):
     got = {r["offset"]: r["reasons"] for r in _scored(spark, envelopes(spark, rows)).collect()}
     assert set(got) == {2, 3}
     assert got[2] == [] and got[3] == ["NEW_DEVICE"]
+
+
+def test_resumed_scoring_equals_full_scoring_from_any_start(spark, sf_small):
+    from cardwatch.plans import scoring as jobs
+
+    full = jobs.score_transactions(spark, sf_small).drop("evaluated_at")
+    for starts in ({0: 0, 1: 0, 2: 0}, {0: 50}, {0: 10_000, 2: 7}, {1: 33, 2: 120}):
+        resumed = jobs.resume_scoring(spark, sf_small, starts).drop("evaluated_at")
+        cond = " or ".join([f"(partition = {p} and offset >= {o})" for p, o in starts.items()]
+                           + [f"partition not in ({', '.join(str(p) for p in starts)})"])
+        expected = full.where(cond)
+        assert resumed.exceptAll(expected).count() == 0 and expected.exceptAll(resumed).count() == 0, starts
