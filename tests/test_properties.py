@@ -57,3 +57,36 @@ def test_scoring_matches_python(spark, msgs):
     assert got == _expected(msgs)
     for score, label, _ in got.values():
         assert 0.0 <= score <= 1.0
+
+
+REQUIRED = ["event_id", "card_id", "amount", "country", "device_id", "transaction_type"]
+value = st.one_of(st.none(), st.sampled_from(["x", "US", " US", "ünï"]), st.integers(-5, 5))
+amount = st.one_of(st.none(), st.floats(allow_nan=True, allow_infinity=True, width=32), st.sampled_from(["12.5", "abc"]))
+
+
+def _expected_reason(body: dict):
+    import math
+
+    if any(k not in body for k in REQUIRED):
+        return "missing_key"
+    if body["event_id"] is None or body["card_id"] is None or body["amount"] is None:
+        return "null_required"
+    a = body["amount"]
+    if isinstance(a, str) or not math.isfinite(a):
+        return "bad_amount"
+    return None
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sets(st.sampled_from(REQUIRED)), value, amount), min_size=1, max_size=20))
+def test_decode_reasons_match_python(spark, specs):
+    """Generated bodies; the writer's lenient JSON (bare NaN) included."""
+    rows, want = [], {}
+    for off, (keys, v, a) in enumerate(specs):
+        body = {k: (a if k == "amount" else v) for k in keys}
+        rows.append((0, off, json.dumps(body).encode()))
+        want[off] = _expected_reason(body)
+    from cardwatch.operators.decode import decode_transactions as decode
+
+    got = {r["offset"]: r["reject_reason"] for r in decode(envelopes(spark, rows)).collect()}
+    assert got == want
