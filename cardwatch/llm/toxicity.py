@@ -22,7 +22,10 @@ from cardwatch.llm.labels import labelled_sample, logistic_fit
 from cardwatch.llm.storage import materialize, read
 
 #: Words are counted in this many hashed places, which bounds the score table.
-PLACES = 1 << 20
+PLACE_BITS = 20
+PLACES = 1 << PLACE_BITS
+#: Letters of the beginnings that speak for a word of which too little is known.
+STEMS = (5, 4)
 #: Labelled documents that the scores are learnt from, at most.
 SAMPLE = 40_000
 #: Weight of the prior in words, and what every word costs, so that chance segments stay short.
@@ -30,19 +33,36 @@ PRIOR, STEP_COST = 10_000.0, 0.1
 
 
 def word_places(text: Column) -> Column:
-    """The places of a text's words (letters and digits, lower case), in order."""
+    """Each word's places (letters and digits, lower case), in order, packed into a long.
+
+    A word has a place for itself and one for each of its `STEMS`, which let
+    rare inflected forms share what is known of their common beginning.
+    """
     words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    return F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(PLACES)).cast("int"))
+
+    def places(word: Column) -> Column:
+        packed = F.pmod(F.xxhash64(word), F.lit(PLACES))
+        for i, letters in enumerate(STEMS, 1):
+            place = F.pmod(F.xxhash64(F.lit(letters), F.substring(word, 1, letters)), F.lit(PLACES))
+            packed = packed.bitwiseOR(F.shiftleft(place, i * PLACE_BITS))
+        return packed
+
+    return F.transform(words, places)
+
+
+def unpacked(places: np.ndarray) -> np.ndarray:
+    """One row per form of a word, the whole word first."""
+    return np.stack([places >> i * PLACE_BITS & PLACES - 1 for i in range(len(STEMS) + 1)])
 
 
 def word_scores(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
-    """Log-odds of each place for toxic against clean, shrunk by two standard errors, less the step cost."""
+    """Log-odds of each place for toxic against clean, drawn towards 0 by two standard errors."""
     both = toxic + clean
     prior = PRIOR * (both + 0.01) / (both + 0.01).sum()
     a, b = toxic + prior, clean + prior
     odds = np.log(a / (a.sum() - a)) - np.log(b / (b.sum() - b))
     error = 2 * np.sqrt(1 / a + 1 / b)
-    return np.sign(odds) * np.maximum(np.abs(odds) - error, 0) - STEP_COST
+    return np.sign(odds) * np.maximum(np.abs(odds) - error, 0)
 
 
 def chance_rate(scores: np.ndarray, clean: np.ndarray) -> float:
@@ -87,12 +107,19 @@ class ToxicityModel:
     slope: float = 1.0
     constant: float = 0.0
 
+    def word_scores(self, places: np.ndarray) -> np.ndarray:
+        """Scores of a text's words, each by its longest form that has one, less the step cost."""
+        found = np.zeros(len(places), self.scores.dtype)
+        for form in self.scores[unpacked(places)]:
+            found = np.where(found == 0, form, found)
+        return found - STEP_COST
+
     def passages(self, places: np.ndarray) -> list[tuple[int, int, float]]:
         """Segments beyond chance as (first word, end, evidence)."""
         if not len(places):
             return []
         chance = math.log(len(places) + 1)
-        segments = toxic_segments(self.scores[places])
+        segments = toxic_segments(self.word_scores(places))
         return [(a, b, self.rate * s - chance) for a, b, s in segments if self.rate * s > chance]
 
 
@@ -131,13 +158,17 @@ def score_toxicity(
     spoken = docs.select(docs[doc_id].cast("long").alias("doc_id"), docs[text].alias("text"))
     learnt = spoken.join(F.broadcast(known), F.col("doc_id") == F.col("labelled"))  # `sample` rows at most
     counts = (
-        learnt.select("label", F.explode(F.array_distinct(word_places(F.col("text")))).alias("place"))
-        .groupBy("place").agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("clean")).toPandas()
+        learnt.select("label", F.explode(F.array_distinct(word_places(F.col("text")))).alias("places"))
+        .groupBy("label", "places").count()  # combines most repeats before forms are told apart
+        .select("label", "count", F.explode(F.array(*[
+            F.shiftright("places", i * PLACE_BITS).bitwiseAND(F.lit(PLACES - 1)) for i in range(len(STEMS) + 1)
+        ])).alias("place"))
+        .groupBy("place").agg(F.sum(F.when(F.col("label") == 1, F.col("count")).otherwise(0)).alias("toxic"), F.sum(F.when(F.col("label") == 0, F.col("count")).otherwise(0)).alias("clean")).toPandas()
     )
     toxic, clean = np.zeros(PLACES), np.zeros(PLACES)
     toxic[counts["place"]], clean[counts["place"]] = counts["toxic"], counts["clean"]
     scores = word_scores(toxic, clean)
-    model = ToxicityModel(scores.astype(np.float32), chance_rate(scores, clean))
+    model = ToxicityModel(scores.astype(np.float32), chance_rate(scores - STEP_COST, clean))
     evidence = materialize(with_evidence(docs, model, doc_id, text))
     curve = (
         evidence.join(F.broadcast(known), F.col("doc_id") == F.col("labelled"))
