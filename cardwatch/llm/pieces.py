@@ -11,15 +11,14 @@ change weighs minus infinity. That makes encoding a max-plus product:
    crosses each cut.
 3. Each chunk is traced back between its two known pieces, on its own.
 
-Texts of one chunk have no cut; the library encodes their words directly.
+Texts of one chunk have no cut; the library encodes them directly.
 """
 
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -30,11 +29,10 @@ from pyspark.sql import functions as F
 from cardwatch.llm.storage import materialize, read
 
 SPACE = "▁"
-WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Characters of a chunk.
 CHUNK = 65_536
-#: Remembered words and pairs; beyond, the memory starts afresh.
-REMEMBERED = 1_000_000
+#: Remembered pairs; beyond, the memory starts afresh.
+REMEMBERED = 200_000
 
 
 class PieceModel:
@@ -50,24 +48,8 @@ class PieceModel:
         self.rank = {piece: model.get_score(i) for piece, i in self.ids.items()}
         self.longest = max(map(len, self.ids))
         self.starts = {piece[:n] for piece in self.ids for n in range(1, len(piece) + 1)}
-        if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
-            raise ValueError("the model has pieces that reach into the next word")
-        self.words: dict[str, list[int]] = {SPACE: self.piece_ids(SPACE)}
         self.pairs: dict[tuple[str, str], bool] = {}
 
-    def encode(self, text: str) -> list[int]:
-        """Ids of a whole text. No piece reaches from one word into the next, so words are encoded once."""
-        if not text:
-            return []
-        words = WORD.findall(SPACE + text.replace(" ", SPACE))
-        new = [w for w in set(words) if w not in self.words]
-        if len(self.words) + len(new) > REMEMBERED:
-            self.words = {SPACE: self.piece_ids(SPACE)}  # the library has no text for a lone mark
-            new = [w for w in set(words) if w != SPACE]
-        # The library puts the first space mark back.
-        self.words.update(zip(new, self.library.encode([w[1:] for w in new], num_threads=1)))
-        return list(chain.from_iterable(map(self.words.__getitem__, words)))
-
     def merged(self, text: str) -> list[str]:
         """The pieces that the merges make of a short text: best pair first, leftmost of equals."""
         parts = list(text)
@@ -155,6 +137,12 @@ class PieceModel:
         return [self.library.piece_to_id(f"<0x{byte:02X}>") for byte in piece.encode("utf-8")]
 
 
+@lru_cache(maxsize=1)
+def loaded(proto: bytes) -> PieceModel:
+    """The model, kept for the next task of the same Python worker."""
+    return PieceModel(proto)
+
+
 def times(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Max-plus product."""
     return (a[:, :, None] + b[None, :, :]).max(axis=1)
@@ -177,7 +165,7 @@ def encode_giants(texts: DataFrame, proto: bytes, chunk: int) -> DataFrame:
     schema = "digest string, chunk int, text string, start int, stop int"
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        margin = PieceModel(model.value).longest
+        margin = loaded(model.value).longest
         for frame in frames:
             for digest, text in zip(frame["digest"], frame["text"]):
                 text = SPACE + text.replace(" ", SPACE)
@@ -187,7 +175,7 @@ def encode_giants(texts: DataFrame, proto: bytes, chunk: int) -> DataFrame:
                     yield pd.DataFrame([(digest, number, text[first : stop + margin], at - first, stop - first)], columns=["digest", "chunk", "text", "start", "stop"])
 
     def transfer(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pieces = PieceModel(model.value)
+        pieces = loaded(model.value)
         for frame in frames:
             found = [pieces.transfer(t, a, b) for t, a, b in zip(frame["text"], frame["start"], frame["stop"])]
             yield pd.DataFrame({
@@ -202,7 +190,7 @@ def encode_giants(texts: DataFrame, proto: bytes, chunk: int) -> DataFrame:
         return pd.DataFrame({"digest": rows["digest"], "chunk": rows["chunk"], "entry": at[:-1], "leave": at[1:]})
 
     def trace(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pieces = PieceModel(model.value)
+        pieces = loaded(model.value)
         for frame in frames:
             found = [pieces.trace(*row) for row in frame[["text", "start", "stop", "entry", "leave"]].itertuples(index=False, name=None)]
             yield pd.DataFrame({"digest": frame["digest"], "chunk": frame["chunk"], "ids": found})
@@ -232,9 +220,9 @@ def encode(docs: DataFrame, model_file: str, text: str = "text", to: str = "ids"
 
     @F.pandas_udf("array<int>")
     def ids(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pieces = PieceModel(model.value)
+        library = loaded(model.value).library
         for part in parts:
-            yield pd.Series([None if t is None else np.array(pieces.encode(t), np.int32) for t in part])
+            yield pd.Series([None if t is None else np.array(library.encode(t), np.int32) for t in part])
 
     giant = F.coalesce(F.length(docs[text]) >= chunk, F.lit(False))
     kept = [docs[c] for c in docs.columns if c != to]
@@ -252,7 +240,7 @@ def decode(tokens: DataFrame, model_file: str, ids: str = "ids", to: str = "text
 
     @F.pandas_udf("string")
     def text(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        library = sentencepiece.SentencePieceProcessor(model_proto=model.value)
+        library = loaded(model.value).library
         for part in parts:
             yield pd.Series([None if i is None else library.decode(i.tolist()) for i in part], dtype=object)
 

@@ -23,7 +23,7 @@ from cardwatch.llm.vectors import hashed_sample, matrix, usable
 PIVOTS = 24
 #: Candidates and queries that one task compares at a time.
 CANDIDATES, QUERIES = 16_384, 2048
-#: Candidates that are scored between two looks at the bounds.
+#: Candidates that are scored before the first look at the bounds; each next step has four times as many.
 STEP = 512
 
 
@@ -41,20 +41,29 @@ def search(
     query: np.ndarray, query_pivots: np.ndarray, own: int, rows: np.ndarray, pivots: np.ndarray,
     squares: np.ndarray, ids: np.ndarray, k: int,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and scores of the k best rows for one query; ties go to the smaller id."""
-    bound = np.abs(pivots - query_pivots).max(axis=1)
-    highest = (query @ query + squares - bound**2) / 2
-    highest += 1e-9 * (query @ query + squares) + 1e-6  # for rounding
-    order = np.argsort(-highest, kind="stable")
+    """Ids and scores of the k best rows for one query; ties go to the smaller id.
+
+    `pivots` has a line per pivot with its distance to every row.
+    """
+    bound = np.zeros(len(rows))
+    for apart, query_apart in zip(pivots, query_pivots):
+        np.maximum(bound, np.abs(apart - query_apart), out=bound)
+    size = float(query.astype(np.float64) @ query)
+    highest = (size + squares - bound**2) / 2
+    highest += 1e-9 * (size + squares) + 1e-6  # for rounding
+    order = np.argsort(-highest)
     best_ids, best = np.empty(0, np.int64), np.empty(0, rows.dtype)
-    for start in range(0, len(order), STEP):
-        if len(best) == k and best[-1] > highest[order[start]]:
-            break
-        part = order[start : start + STEP]
-        part = part[ids[part] != own]
-        best, best_ids = np.append(best, rows[part] @ query), np.append(best_ids, ids[part])
+    start, step = 0, STEP
+    while start < len(order) and (len(best) < k or best[-1] <= highest[order[start]]):
+        part = order[start : start + step]
+        score = rows[part] @ query
+        good = ids[part] != own
+        if len(best) == k:
+            good &= score >= best[-1]
+        best, best_ids = np.append(best, score[good]), np.append(best_ids, ids[part[good]])
         top = np.lexsort((best_ids, -best))[:k]
         best, best_ids = best[top], best_ids[top]
+        start, step = start + step, 4 * step
     return best_ids, best
 
 
@@ -78,6 +87,8 @@ def top_k(vectors: DataFrame, vec_id: str, vector: str, is_query: str, k: int) -
     width = max(1, width or 0)
     if width * (largest or 0) ** 2 >= 2**53:
         raise ValueError("components are too large for exact inner products in double precision")
+    # The smaller type takes half the time where it is exact as well.
+    exact = np.float32 if width * (largest or 0) ** 2 < 2**24 else np.float64
     sample = matrix(hashed_sample(rows.select("id", "v"), "id", 40 * PIVOTS)["v"], width)
     pivots = spread_pivots(sample, PIVOTS) if total else np.zeros((1, width))
 
@@ -98,10 +109,10 @@ def top_k(vectors: DataFrame, vec_id: str, vector: str, is_query: str, k: int) -
     def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in whole_cells(frames, "cell", rows=1):
             for _, cell in frame.groupby("cell", sort=False):
-                v, apart = matrix(cell["v"], width), np.array(cell["pivots"].tolist())
+                v, apart = matrix(cell["v"], width).astype(exact), np.array(cell["pivots"].tolist())
                 ids, asks = cell["id"].to_numpy(), cell["query"].to_numpy()
-                row_v, row_apart, row_ids = v[~asks], apart[~asks], ids[~asks]
-                squares = (row_v**2).sum(axis=1)
+                row_v, row_apart, row_ids = v[~asks], np.ascontiguousarray(apart[~asks].T), ids[~asks]
+                squares = (row_v.astype(np.float64) ** 2).sum(axis=1)
                 for q in np.flatnonzero(asks):
                     found, score = search(v[q], apart[q], ids[q], row_v, row_apart, squares, row_ids, k)
                     yield pd.DataFrame({"query_id": ids[q], "vec_id": found, "score": score.astype(np.int64)})

@@ -24,11 +24,6 @@ def some_texts():
     return texts
 
 
-def test_words_equal_the_library(model):
-    for text in some_texts():
-        assert model.encode(text) == model.library.encode(text)
-
-
 def test_chunks_equal_the_library(spark, model):
     texts = some_texts()
     rows = spark.createDataFrame([(i, t, "x") for i, t in enumerate([*texts, None, texts[0]])], "doc_id long, text string, digest string")
