@@ -17,11 +17,13 @@ Texts of one chunk have no cut; the library encodes them directly.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -218,11 +220,16 @@ def encode(docs: DataFrame, model_file: str, text: str = "text", to: str = "ids"
         proto = file.read()
     model = spark.sparkContext.broadcast(proto)
 
-    @F.pandas_udf("array<int>")
-    def ids(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    # Arrow arrays, since a batch of texts as Python objects takes several times the memory.
+    @F.arrow_udf("array<int>")
+    def ids(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         library = loaded(model.value).library
         for part in parts:
-            yield pd.Series([None if t is None else np.array(library.encode(t), np.int32) for t in part])
+            values, ends = array("i"), [0]
+            for text in part:
+                values.extend(library.encode(text.as_py() or ""))
+                ends.append(len(values))
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.asarray(values)), mask=part.is_null())
 
     giant = F.coalesce(F.length(docs[text]) >= chunk, F.lit(False))
     kept = [docs[c] for c in docs.columns if c != to]
@@ -238,11 +245,11 @@ def decode(tokens: DataFrame, model_file: str, ids: str = "ids", to: str = "text
     with open(model_file, "rb") as file:
         model = tokens.sparkSession.sparkContext.broadcast(file.read())
 
-    @F.pandas_udf("string")
-    def text(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def text(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         library = loaded(model.value).library
         for part in parts:
-            yield pd.Series([None if i is None else library.decode(i.tolist()) for i in part], dtype=object)
+            yield pa.array((None if not i.is_valid else library.decode(i.values.to_pylist()) for i in part), pa.string())
 
     return tokens.withColumn(to, text(ids))
 
