@@ -249,7 +249,7 @@ def decode(tokens: DataFrame, model_file: str, ids: str = "ids", to: str = "text
     def text(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         library = loaded(model.value).library
         for part in parts:
-            yield pa.array((None if not i.is_valid else library.decode(i.values.to_pylist()) for i in part), pa.string())
+            yield pa.array((None if not i.is_valid else library.decode(i.values.to_numpy().tolist()) for i in part), pa.string())
 
     return tokens.withColumn(to, text(ids))
 
