@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 # Date, T or space, time with seconds, optional fraction, optional zone.
 ISO_TIMESTAMP_PATTERN = (
-    r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)?$"
+    r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)?\z"
 )
-_HAS_ZONE_PATTERN = r"(Z|[+-]\d{2}(:?\d{2})?)$"
+_HAS_ZONE_PATTERN = r"(Z|[+-]\d{2}(:?\d{2})?)\z"
 _TIME_PART = r"[T ]\d{2}:\d{2}:\d{2}(\.\d+)?"
 
 # Bare NaN / Infinity tokens that a lenient JSON writer emits as numbers.

@@ -53,26 +53,37 @@ def _is_finite(x: Column) -> Column:
 
 
 _CORRUPT = "_corrupt_record"
-_PARSE_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT}
-_BODY_WITH_CORRUPT = T.StructType(list(TRANSACTION_BODY.fields) + [T.StructField(_CORRUPT, T.StringType())])
+_PARSE_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}
+_WRAPPED = T.StructType([
+    T.StructField("only", T.ArrayType(TRANSACTION_BODY)),
+    T.StructField("end", T.IntegerType()),
+    T.StructField(_CORRUPT, T.StringType()),
+])
 
 
 def parse_transaction_body(staged: DataFrame, raw: str = "raw_event") -> DataFrame:
     """Add `_body` (parsed fields), `_keys` and `_undecodable` to rows holding JSON text.
 
+    The parser ignores what follows a JSON value, so the text is parsed as the
+    only element of a list with a mark behind it: trailing text, a second
+    object or blank text then leave no single object before the mark.
+
     One JSON parse per row. The key list, which needs a second parse, is only
     computed for the rare rows where the parser flagged a problem or a
     required field came back null: otherwise every required key is known to
     be present with a non-null value.
     """
-    parsed = staged.withColumn("_body", F.from_json(raw, _BODY_WITH_CORRUPT, _PARSE_OPTIONS))
-    body = F.col("_body")
-    suspicious = body[_CORRUPT].isNotNull()
+    wrapped = F.concat(F.lit('{"only":['), F.col(raw), F.lit('],"end":1}'))
+    parsed = staged.withColumn("_parsed", F.from_json(wrapped, _WRAPPED, _PARSE_OPTIONS))
+    only = F.col("_parsed.only")
+    body = F.get(only, F.lit(0))
+    whole = (F.size(only) == 1) & body.isNotNull() & F.col("_parsed.end").isNotNull()
+    undecodable = ~F.coalesce(whole, F.lit(False))
+    suspicious = F.col(f"_parsed.{_CORRUPT}").isNotNull()
     for k in SCORING_REQUIRED_KEYS:
         suspicious = suspicious | body[k].isNull()
-    keys = F.when(suspicious, json_keys(F.col(raw)))
-    undecodable = F.col(raw).isNull() | (body[_CORRUPT].isNotNull() & keys.isNull())
-    return parsed.withColumns({"_keys": keys, "_undecodable": undecodable})
+    keys = F.when(suspicious & ~undecodable, json_keys(F.col(raw)))
+    return parsed.withColumns({"_body": body, "_keys": keys, "_undecodable": undecodable}).drop("_parsed")
 
 
 def decode_transactions(
