@@ -1,189 +1,137 @@
 """Matching form submissions to their first alert, as a stream.
 
 Stored transactions and stored alerts arrive as two streams in no particular
-order relative to each other. Both are keyed by transaction id and handled by
-one stateful function: it keeps the submission (when seen), alerts that came
-before it, and whether a verdict was emitted. A submission is emitted once:
-as matched as soon as a qualifying alert (transaction_timestamp <= created_at
-< transaction_timestamp + 30 s) is present, or as timed out when the event-time
-watermark passes its deadline. Alerts that no later submission could match
-are dropped from state once the watermark passes them.
-
-The watermark delay bounds how late a row may arrive; set it above the
-largest lateness of the feed so no row is lost. A bounded run ends with
-`flush_pending`, which reads the remaining state and emits the open
-submissions as timed out: at the end of input their deadline has passed.
+order relative to each other. Each micro-batch keeps its submissions and alerts
+in tables beside the checkpoint, joins new submissions with all alerts so far
+and new alerts with the submissions still open, and writes its verdicts to a
+log. Nothing expires, so no row is too late: a late submission finds an alert
+that was read long before, and an alert that arrives after its submission timed
+out replaces that verdict.
+
+Every batch writes folders of its own and reads only those of earlier batches,
+so a batch that runs again after a failure writes the same rows again.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cardwatch.config import VERDICT_TIMEOUT_SECONDS
+from cardwatch.functions.timeutil import plus_seconds
 from cardwatch.plans.audit import stored_submissions
+from cardwatch.schemas import ALERT_STORE, TXN_STORE
+
+SUBMISSION = "event_id string, card_id string, transaction_timestamp timestamp"
+ALERT = "tid string, alert_id string, severity string, action string, created_at timestamp"
+VERDICT = f"{SUBMISSION}, matched boolean, alert_id string, severity string, action string, created_at timestamp"
+CLOCK = "submitted timestamp, alerted timestamp"
+TABLES = {"submissions": SUBMISSION, "alerts": ALERT, "verdicts": VERDICT, "clock": CLOCK}
+#: The batch number of verdicts given at the end of a bounded input.
+END = 2**62
+
+
+def _table(spark: SparkSession, state: str, name: str, before: int) -> DataFrame:
+    """The rows that batches before number `before` wrote to a table."""
+    rows = spark.read.schema(f"{TABLES[name]}, batch bigint").parquet(f"{state}/{name}")
+    return rows.where(F.col("batch") < before)
+
+
+def _write(rows: DataFrame, state: str, name: str, batch: int) -> None:
+    rows.write.mode("overwrite").parquet(f"{state}/{name}/batch={batch}")
+
+
+def _verdicts(submissions: DataFrame, alerts: DataFrame, timeout_seconds: int) -> DataFrame:
+    """A verdict for each submission that has a qualifying alert: its first one."""
+    in_time = (F.col("alerts.created_at") >= F.col("transaction_timestamp")) & (
+        F.col("alerts.created_at") < plus_seconds(F.col("transaction_timestamp"), timeout_seconds)
+    )
+    pairs = submissions.join(alerts.alias("alerts"), (F.col("event_id") == F.col("tid")) & in_time)
+    first = F.min(F.struct("alerts.created_at", "alerts.alert_id", "alerts.severity", "alerts.action")).alias("first")
+    return pairs.groupBy("event_id", "card_id", "transaction_timestamp").agg(first).select(
+        "event_id", "card_id", "transaction_timestamp", F.lit(True).alias("matched"), "first.alert_id", "first.severity",
+        "first.action", "first.created_at",
+    )
 
-OUTPUT_SCHEMA = T.StructType(
-    [
-        T.StructField("event_id", T.StringType()),
-        T.StructField("card_id", T.StringType()),
-        T.StructField("transaction_timestamp", T.TimestampType()),
-        T.StructField("matched", T.BooleanType()),
-        T.StructField("alert_id", T.StringType()),
-        T.StructField("severity", T.StringType()),
-        T.StructField("action", T.StringType()),
-        T.StructField("created_at", T.TimestampType()),
-    ]
-)
-
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("has_submission", T.BooleanType()),
-        T.StructField("card_id", T.StringType()),
-        T.StructField("ts_us", T.LongType()),
-        T.StructField("emitted", T.BooleanType()),
-        T.StructField("alerts_json", T.StringType()),
-    ]
-)
-
-
-def correlation_input(submissions: DataFrame, alerts: DataFrame) -> DataFrame:
-    """One stream of submission and alert rows keyed by transaction id."""
-    subs = submissions.select(
-        F.col("event_id").alias("tid"),
-        F.lit("submission").alias("kind"),
-        F.col("transaction_timestamp").alias("event_time"),
-        "card_id",
-        F.lit(None).cast("string").alias("alert_id"),
-        F.lit(None).cast("string").alias("severity"),
-        F.lit(None).cast("string").alias("action"),
+
+def _timed_out(submissions: DataFrame) -> DataFrame:
+    empty = [F.lit(None).cast(kind).alias(name) for name, kind in (
+        ("alert_id", "string"), ("severity", "string"), ("action", "string"), ("created_at", "timestamp")
+    )]
+    return submissions.select("event_id", "card_id", "transaction_timestamp", F.lit(False).alias("matched"), *empty)
+
+
+def correlate_batch(rows: DataFrame, batch: int, state: str, timeout_seconds: int = VERDICT_TIMEOUT_SECONDS) -> None:
+    """Add the submissions and alerts of one micro-batch and write the verdicts that follow."""
+    spark = rows.sparkSession
+    _write(rows.where("submission IS NOT NULL").select("submission.*"), state, "submissions", batch)
+    _write(rows.where("alert IS NOT NULL").select("alert.*"), state, "alerts", batch)
+    submissions, alerts = (_table(spark, state, name, batch + 1) for name in ("submissions", "alerts"))
+    new = F.col("batch") == batch
+    verdicts = _table(spark, state, "verdicts", batch)
+    # A transaction that is delivered again is no new submission.
+    old = submissions.where(~new)
+    fresh = submissions.where(new).drop("batch").dropDuplicates(["event_id"]).join(old, "event_id", "left_anti")
+    unmatched = old.drop("batch").join(verdicts.where("matched"), "event_id", "left_anti")
+    found = _verdicts(fresh, alerts.drop("batch"), timeout_seconds).union(
+        _verdicts(unmatched, alerts.where(new).drop("batch"), timeout_seconds)
     )
-    alert_rows = alerts.select(
-        F.col("transaction_event_id").alias("tid"),
-        F.lit("alert").alias("kind"),
-        F.col("created_at").alias("event_time"),
-        "card_id",
-        "alert_id",
-        "severity",
-        "action",
+    # Event time has passed only what both streams have passed.
+    nothing = F.lit(None).cast("timestamp")
+    times = submissions.where(new).select(F.col("transaction_timestamp").alias("submitted"), nothing.alias("alerted")).union(
+        alerts.where(new).select(nothing, "created_at")
     )
-    both = subs.unionByName(alert_rows)
-    return both.withColumn("t_us", F.unix_micros("event_time"))
-
-
-def _match_fn(timeout_seconds: int):
-    # Everything the function needs is local or captured here, so it pickles
-    # by value and Python workers need not import this package.
-    window_us = int(timeout_seconds) * 1_000_000
-    columns = [f.name for f in OUTPUT_SCHEMA.fields]
-
-    def _ts(us):
-        return None if us is None else pd.Timestamp(int(us), unit="us")
-
-    def fn(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        tid = key[0]
-        if state.exists:
-            has_sub, card, ts_us, emitted, alerts_json = state.get
-        else:
-            has_sub, card, ts_us, emitted, alerts_json = False, None, None, False, "[]"
-        pending = json.loads(alerts_json or "[]")
-        out = []
-        if state.hasTimedOut:
-            if has_sub and not emitted:
-                out.append((tid, card, _ts(ts_us), False, None, None, None, None))
-            state.remove()
-            if out:
-                yield pd.DataFrame(out, columns=columns)
-            return
-        for chunk in chunks:
-            for r in chunk.itertuples(index=False):
-                if r.kind == "submission":
-                    if not has_sub:
-                        has_sub, card, ts_us = True, r.card_id, int(r.t_us)
-                elif not emitted:
-                    pending.append([int(r.t_us), r.alert_id, r.severity, r.action])
-        if has_sub and not emitted:
-            hits = [a for a in pending if ts_us <= a[0] < ts_us + window_us]
-            if hits:
-                t, alert_id, severity, action = min(hits, key=lambda a: (a[0], a[1]))
-                out.append((tid, card, _ts(ts_us), True, alert_id, severity, action, _ts(t)))
-                emitted = True
-        if has_sub:
-            pending = []
-            deadline_ms = (ts_us + window_us) // 1000
-        else:
-            deadline_ms = max(a[0] for a in pending) // 1000 + 1 if pending else 0
-        state.update((has_sub, card, ts_us, emitted, json.dumps(pending)))
-        state.setTimeoutTimestamp(max(deadline_ms, state.getCurrentWatermarkMs() + 1))
-        if out:
-            yield pd.DataFrame(out, columns=columns)
-
-    return fn
-
-
-def correlation_stream(
-    submissions: DataFrame,
-    alerts: DataFrame,
-    lateness: str = "1 day",
-    timeout_seconds: int = VERDICT_TIMEOUT_SECONDS,
-) -> DataFrame:
-    """Matched or timed-out verdict rows, one per submission, as a stream."""
-    rows = correlation_input(submissions, alerts).withWatermark("event_time", lateness)
-    return rows.groupBy("tid").applyInPandasWithState(
-        _match_fn(timeout_seconds), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    seen = times.agg(F.max("submitted").alias("submitted"), F.max("alerted").alias("alerted"))
+    _write(seen, state, "clock", batch)
+    now = _table(spark, state, "clock", batch + 1).agg(F.max("submitted"), F.max("alerted")).first()
+    passed = F.lit(min(now)) if None not in now else F.lit(None).cast("timestamp")
+    due = unmatched.join(verdicts, "event_id", "left_anti").union(fresh).where(
+        plus_seconds(F.col("transaction_timestamp"), timeout_seconds) <= passed
     )
+    _write(found.union(_timed_out(due.join(found.select("event_id"), "event_id", "left_anti"))), state, "verdicts", batch)
 
 
 def start_correlate_alerts(
     spark: SparkSession,
     txn_source: str,
     alert_source: str,
-    sink: str,
+    state: str,
     checkpoint: str,
-    lateness: str = "1 day",
     available_now: bool = True,
     interval: str = "10 seconds",
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Correlate a stream of stored transactions with a stream of stored alerts."""
-    from cardwatch.schemas import ALERT_STORE, TXN_STORE
+    """Correlate a stream of stored transactions with a stream of stored alerts.
+
+    `state` is a folder on shared storage for the tables of this stream; read
+    the verdicts with `current_verdicts`.
+    """
 
     def reader(schema):
         r = spark.readStream.schema(schema)
-        if max_files_per_trigger:
-            r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        return r
+        return r.option("maxFilesPerTrigger", str(max_files_per_trigger)) if max_files_per_trigger else r
+
+    for name, schema in TABLES.items():
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{state}/{name}/batch=-1")
+    submission = F.struct("event_id", "card_id", "transaction_timestamp")
+    alert = F.struct(F.col("transaction_event_id").alias("tid"), "alert_id", "severity", "action", "created_at")
+    rows = stored_submissions(reader(TXN_STORE).parquet(txn_source)).select(submission.alias("submission")).unionByName(
+        reader(ALERT_STORE).parquet(alert_source).select(alert.alias("alert")), allowMissingColumns=True
+    )
+    w = rows.writeStream.foreachBatch(lambda df, batch: correlate_batch(df, batch, state)).option("checkpointLocation", checkpoint)
+    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)).start()
 
-    txn = reader(TXN_STORE).parquet(txn_source)
-    alerts = reader(ALERT_STORE).parquet(alert_source)
-    out = correlation_stream(stored_submissions(txn), alerts, lateness)
-    w = out.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)
-    return w.start()
 
+def close_open_submissions(spark: SparkSession, state: str) -> None:
+    """At the end of a bounded input: report the submissions without a verdict as timed out."""
+    verdicts = _table(spark, state, "verdicts", END)
+    open_ones = _table(spark, state, "submissions", END).drop("batch").dropDuplicates(["event_id"])
+    _write(_timed_out(open_ones.join(verdicts, "event_id", "left_anti")), state, "verdicts", END)
 
-def flush_pending(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Submissions still open in the state of a stopped query, as timed out.
 
-    For a bounded input that has been fully consumed: no further alert can
-    arrive, so every open submission has passed its deadline.
-    """
-    state = spark.read.format("statestore").load(checkpoint)
-    open_subs = state.where(F.col("value.groupState.has_submission") & ~F.col("value.groupState.emitted"))
-    return open_subs.select(
-        F.col("key.tid").alias("event_id"),
-        F.col("value.groupState.card_id").alias("card_id"),
-        F.timestamp_micros(F.col("value.groupState.ts_us")).alias("transaction_timestamp"),
-        F.lit(False).alias("matched"),
-        F.lit(None).cast("string").alias("alert_id"),
-        F.lit(None).cast("string").alias("severity"),
-        F.lit(None).cast("string").alias("action"),
-        F.lit(None).cast("timestamp").alias("created_at"),
-    )
+def current_verdicts(spark: SparkSession, state: str) -> DataFrame:
+    """One row per reported submission; a match replaces a timeout."""
+    rows = _table(spark, state, "verdicts", END + 1)
+    row = F.struct(*[c for c in rows.columns if c != "batch"])
+    return rows.groupBy("event_id").agg(F.max(F.struct("matched", row.alias("row"))).alias("last")).select("last.row.*")
