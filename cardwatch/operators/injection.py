@@ -117,7 +117,9 @@ def inject_new_device(
     raw_idx = (F.floor(_draw(seed, "new_device_pick", row_id) * choices) + 1).cast("int")
     idx = F.when(F.col("_home_index").isNotNull() & (raw_idx >= F.col("_home_index")), raw_idx + 1).otherwise(raw_idx)
     picked = with_home.withColumn("_pick", F.when(fired & (choices > 0), idx)).withColumn("_fired", fired & (choices > 0))
-    joined = picked.join(
+    # Rows that keep their device get keys that no device has, so they spread over all tasks.
+    spread = (-1 - F.pmod(F.xxhash64(*row_id), F.lit(65_536))).cast("int")
+    joined = picked.withColumn("_pick", F.coalesce("_pick", spread)).join(
         pool.select(F.col("device_index").alias("_pick"), F.col("device_id").alias("_new_device")),
         on="_pick",
         how="left",

@@ -250,10 +250,10 @@ def threshold_what_if(
     )
 
 
-def approx_devices_per_card(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Per card, a HyperLogLog++ estimate of its distinct non-null devices."""
+def approx_devices_per_card(spark: SparkSession, folder: str, log_size: int = 12) -> DataFrame:
+    """Per card, an estimate of its distinct non-null devices by a sketch that starts small."""
     return valid_messages(spark, folder).groupBy("card_id").agg(
-        F.approx_count_distinct("device_id", rsd).alias("approx_devices")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("device_id", log_size)), F.lit(0)).alias("approx_devices")
     )
 
 

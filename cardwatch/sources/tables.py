@@ -24,20 +24,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan over the session's cores when it has fewer splits.
-
-    Parsing message bodies is CPU-bound; a topic stored as a few large row
-    groups would otherwise be decoded by a few tasks. On a cluster the topic
-    is many files, the scan already has more splits than cores, and this is
-    a no-op.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_topic(spark: SparkSession, folder: str, name: str = "txn_topic") -> DataFrame:
-    """The message table of a data folder, spread for parallel decoding."""
-    return spread_scan(read_table(spark, folder, name))
+    """The message table of a data folder."""
+    return read_table(spark, folder, name)

@@ -75,38 +75,30 @@ HOME_TABLE_SCHEMA = T.StructType(
 )
 
 
-def attach_from_home_table(valid_batch: DataFrame, homes_path: str, batch_rows: int) -> DataFrame:
+def attach_from_home_table(valid_batch: DataFrame, homes_path: str) -> DataFrame:
     """Add `home_device_id` to one micro-batch from a device-memory table, growing it.
 
     The table (card_id, home_device_id) lives beside the query checkpoint.
     Cards the table lacks take the device of their first row in the batch
     (arrival order) and are appended, insert-if-absent, so replaying a batch
-    finds the same devices. Only the batch's cards are read back: for a
-    bounded batch their ids are broadcast into the table scan and the
-    resulting homes are broadcast to the batch rows; a larger batch uses a
-    skew-safe join.
+    finds the same devices. Only the batch's cards are read back.
     """
-    from cardwatch.operators.loading import BROADCAST_KEY_LIMIT, insert_if_absent
+    from cardwatch.operators.loading import insert_if_absent
     from cardwatch.operators.scoring import home_devices
     from cardwatch.operators.skew import skew_safe_join
 
     spark = valid_batch.sparkSession
 
-    def table() -> DataFrame:
+    def homes() -> DataFrame:
+        cards = valid_batch.select("card_id").distinct()
         try:
-            return spark.read.schema(HOME_TABLE_SCHEMA).parquet(homes_path)
+            table = spark.read.schema(HOME_TABLE_SCHEMA).parquet(homes_path)
         except Exception as exc:  # before the first batch there is no table
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
-            return spark.createDataFrame([], HOME_TABLE_SCHEMA)
+            table = spark.createDataFrame([], HOME_TABLE_SCHEMA)
+        return table.join(cards, on="card_id", how="left_semi")
 
-    small = batch_rows <= BROADCAST_KEY_LIMIT
-    batch_cards = valid_batch.select("card_id").distinct()
-    cards = F.broadcast(batch_cards) if small else batch_cards
     firsts = home_devices(valid_batch).select("card_id", "home_device_id")
-    new = insert_if_absent(firsts, table().join(cards, on="card_id", how="left_semi"), "card_id", batch_rows=batch_rows)
-    new.write.mode("append").parquet(homes_path)
-    homes = table().join(cards, on="card_id", how="left_semi")
-    if small:
-        return valid_batch.join(F.broadcast(homes), on="card_id", how="inner")
-    return skew_safe_join(valid_batch, homes, "card_id", row_id=("partition", "offset"))
+    insert_if_absent(firsts, homes(), "card_id").write.mode("append").parquet(homes_path)
+    return skew_safe_join(valid_batch, homes(), "card_id", row_id=("partition", "offset"))

@@ -102,7 +102,7 @@ def test_home_table_keeps_first_device_across_batches_and_replays(spark, workdir
     second = spark.createDataFrame([(0, 4, "c1", "dC"), (0, 5, "c3", "dZ"), (0, 6, "c2", "dY")], schema)
 
     def run(batch):
-        rows = attach_from_home_table(batch, homes, batch.count()).collect()
+        rows = attach_from_home_table(batch, homes).collect()
         return {r["offset"]: r["home_device_id"] for r in rows}
 
     assert run(first) == {1: "dA", 2: "dA", 3: None}
