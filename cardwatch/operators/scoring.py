@@ -161,18 +161,20 @@ def home_devices(valid: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> Data
     """First device per card in arrival order, with where it was seen.
 
     Returns `card_id, home_device_id, first_<order...>, message_count`. A null
-    first device is kept as the home device. A hash-aggregated pre-step keeps
-    the smallest last order value (and a count) per card, device and leading
-    order values, which collapses a card's rows to a handful before the
-    struct minimum, so no task sorts raw rows; both steps combine map-side,
-    so skewed cards do not concentrate rows in one task.
+    first device is kept as the home device. In the message order (partition,
+    offset) a hash-aggregated pre-step collapses a card's rows to a handful
+    before the struct minimum, so no task sorts raw rows. Other orders lead with
+    near-unique values, where such a step would keep every row; they go straight
+    to the minimum. Both combine map-side, so skewed cards do not concentrate
+    rows in one task.
     """
-    *lead, last = list(order)
-    pre = valid.groupBy("card_id", "device_id", *lead).agg(
-        F.min(last).alias(last), F.count(F.lit(1)).alias("_rows")
-    )
+    rows = valid.withColumn("_rows", F.lit(1).cast("bigint"))
+    if tuple(order) == ARRIVAL_ORDER:
+        rows = valid.groupBy("card_id", "device_id", "partition").agg(
+            F.min("offset").alias("offset"), F.count(F.lit(1)).alias("_rows")
+        )
     first = F.min(F.struct(*[F.col(c) for c in order], F.col("device_id").alias("device_id")))
-    agg = pre.groupBy("card_id").agg(first.alias("_first"), F.sum("_rows").alias("message_count"))
+    agg = rows.groupBy("card_id").agg(first.alias("_first"), F.sum("_rows").alias("message_count"))
     return agg.select(
         "card_id",
         F.col("_first.device_id").alias("home_device_id"),

@@ -95,45 +95,28 @@ def prepare_submissions(valid_requests: DataFrame) -> DataFrame:
 
 def submission_messages(valid_requests: DataFrame) -> DataFrame:
     """Valid requests as transaction messages keyed by card id, ready to publish."""
-    return encode_transactions(prepare_submissions(valid_requests))
-
-
-_ORDER_FIELDS = ("_kind", "_partition", "_offset", "_submitted_at", "_request_id")
-
-
-def _ordered(df: DataFrame, kind: int, partition, offset, submitted_at, request_id) -> DataFrame:
-    return df.select(
-        "card_id",
-        "device_id",
-        F.lit(kind).alias("_kind"),
-        partition.cast("int").alias("_partition"),
-        offset.cast("bigint").alias("_offset"),
-        submitted_at.cast("timestamp").alias("_submitted_at"),
-        request_id.cast("string").alias("_request_id"),
-    )
+    return encode_transactions(prepare_submissions(valid_requests), keep=("request_id",))
 
 
 def submission_verdicts(
-    requests: DataFrame,
-    cards: DataFrame,
-    devices: DataFrame,
+    checked: DataFrame,
     topic_valid: DataFrame,
     rules: RuleSet = DEFAULT_RULES,
     policy: AlertPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Verdict per request id: invalid, or the alert outcome of scoring it after the topic.
 
-    Device memory spans the topic (in arrival order) followed by the valid
-    submissions (by submission time, then request id): home devices are the
-    minimum over one combined order, so a card first seen in a submission
-    takes that device.
+    `checked` holds the unique requests with their violations. A card keeps the
+    device of its first valid message in the topic; a card that the topic lacks
+    takes that of its first valid submission (by time, then request id). Both
+    are aggregated to one row per card before they are joined.
     """
-    unique = unique_requests(requests)
-    checked = validate_submissions(unique, cards, devices)
     valid = checked.where(F.size("violations") == 0)
-    history = _ordered(topic_valid, 0, F.col("partition"), F.col("offset"), F.lit(None), F.lit(None))
-    subs = _ordered(valid, 1, F.lit(None), F.lit(None), F.col("submitted_at"), F.col("request_id"))
-    homes = home_devices(history.unionByName(subs), order=_ORDER_FIELDS).select("card_id", "home_device_id")
+    seen = home_devices(topic_valid).select("card_id", F.col("home_device_id").alias("_seen"), F.lit(True).alias("_known"))
+    own = home_devices(valid, order=("submitted_at", "request_id")).select("card_id", F.col("home_device_id").alias("_own"))
+    homes = own.join(seen, on="card_id", how="left").select(
+        "card_id", F.when(F.col("_known"), F.col("_seen")).otherwise(F.col("_own")).alias("home_device_id")
+    )
     txns = prepare_submissions(valid).join(homes, on="card_id", how="left")
     scored = apply_rules(txns, rules, keep=("request_id",))
     policy_cols = policy_lookup(F.col("risk_label"), policy)

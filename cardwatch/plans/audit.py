@@ -30,8 +30,7 @@ from cardwatch.operators.loading import RISK_STORE_COLUMNS, insert_if_absent, ri
 from cardwatch.operators.scoring import apply_rules, attach_home_devices, risk_event_id
 from cardwatch.operators.skew import skew_safe_join
 from cardwatch.plans.scoring import scored_cte
-from cardwatch.session import materialize
-from cardwatch.sources.tables import read_table, table_path
+from cardwatch.sources.tables import read_table, scratch_stores
 
 BLOCK_CARD = "BLOCK_CARD"
 
@@ -355,16 +354,23 @@ def score_drift(spark: SparkSession, folder: str, rules: RuleSet = DEFAULT_RULES
     )
 
 
-def rescore_backfill(spark: SparkSession, folder: str, version: str = "v2", rules: RuleSet = DEFAULT_RULES) -> DataFrame:
-    """Risk rows a re-scoring under rule `version` would add beside the old ones.
+def rescore_backfill(
+    spark: SparkSession,
+    folder: str,
+    version: str = "v2",
+    rules: RuleSet = DEFAULT_RULES,
+    additions: str | None = None,
+) -> DataFrame:
+    """Add the risk rows of a re-scoring under rule `version` beside the old ones; returns them.
 
     Ids are derived from the version and the stored transaction id, so a
     rerun with the same version adds nothing and a new version adds a full
-    new set. Use `append_rows(..., "risk_store")` to store them.
+    new set. The rows go to `additions`, by default a fresh folder.
     """
+    stores = scratch_stores(spark, folder, additions, "rescore-backfill")
     versioned = replace(rules, version=version)
     txn = read_table(spark, folder, "txn_store")
-    risk = read_table(spark, folder, "risk_store")
+    risk = stores.read(spark, "risk_store")
     scored = rescored_store(txn, versioned).select(
         risk_event_id(F.col("_store_event_id"), versioned).alias("risk_event_id"),
         F.col("_store_event_id").alias("transaction_event_id"),
@@ -375,8 +381,8 @@ def rescore_backfill(spark: SparkSession, folder: str, version: str = "v2", rule
         "evaluated_at",
     )
     rows = risk_store_rows(scored)
-    return insert_if_absent(rows, risk.select("risk_event_id"), "risk_event_id").select(*RISK_STORE_COLUMNS)
-
+    added = insert_if_absent(rows, risk.select("risk_event_id"), "risk_event_id").select(*RISK_STORE_COLUMNS)
+    return stores.append(added, "risk_store")
 
 
 def store_load_lag(spark: SparkSession, folder: str) -> DataFrame:
@@ -429,15 +435,6 @@ def card_product_risk(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def run_rescore_backfill(spark: SparkSession, store_folder: str, version: str, rules: RuleSet = DEFAULT_RULES) -> int:
-    """Append the re-scoring under `version` to the risk store; returns rows added.
-
-    Rerunning with the same version adds nothing.
-    """
-    added = materialize(rescore_backfill(spark, store_folder, version, rules))
-    added.write.mode("append").parquet(table_path(store_folder, "risk_store"))
-    return added.count()
-
 # Equivalent SQL (DuckDB dialect, tables as views under their file names),
 # used by the tests to check the DataFrame plans above.
 

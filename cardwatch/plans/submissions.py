@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardwatch.config import DEFAULT_POLICY, DEFAULT_RULES, AlertPolicy, RuleSet
+from cardwatch.config import DEFAULT_POLICY, DEFAULT_RULES, TRANSACTIONS_TOPIC, AlertPolicy, RuleSet
 from cardwatch.operators import submissions
 from cardwatch.operators.decode import decode_transactions, valid_transactions
 from cardwatch.plans.scoring import SCORED_MESSAGES_CTE
+from cardwatch.session import materialize, scratch_path
 from cardwatch.sources.tables import read_table, read_topic
 
 
@@ -21,28 +23,56 @@ def validate_submissions(spark: SparkSession, folder: str) -> DataFrame:
     return checked.select(*submissions.VALIDATION_COLUMNS)
 
 
-def submission_verdicts(
-    spark: SparkSession, folder: str, rules: RuleSet = DEFAULT_RULES, policy: AlertPolicy = DEFAULT_POLICY
-) -> DataFrame:
-    """Each request's verdict after validation, scoring after the topic, and alerting."""
-    topic_valid = valid_transactions(decode_transactions(read_topic(spark, folder)))
-    return submissions.submission_verdicts(
-        read_table(spark, folder, "form_requests"),
+def _checked_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The request that stands for each request id, with the form limits it breaks."""
+    return submissions.validate_submissions(
+        submissions.unique_requests(read_table(spark, folder, "form_requests")),
         read_table(spark, folder, "cards"),
         read_table(spark, folder, "devices"),
-        topic_valid,
-        rules,
-        policy,
     )
 
 
-def submission_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid, de-duplicated form requests as keyed transaction messages."""
-    from pyspark.sql import functions as F
+def _published(checked: DataFrame, sink: str) -> DataFrame:
+    """Write valid requests to the topic and a report of the others; returns the messages.
+
+    JSON has no infinite numbers, so a request with such an amount is reported.
+    """
+    spark = checked.sparkSession
+    infinite = F.abs("amount") == float("inf")
+    reported = checked.withColumn(
+        "violations", F.when(infinite, F.array_append("violations", F.lit("infinite_amount"))).otherwise(F.col("violations"))
+    )
+    reported.where(F.size("violations") > 0).select(*submissions.VALIDATION_COLUMNS).write.parquet(f"{sink}/invalid_requests")
+    messages = submissions.submission_messages(reported.where(F.size("violations") == 0))
+    messages.write.parquet(f"{sink}/{TRANSACTIONS_TOPIC}")
+    return spark.read.parquet(f"{sink}/{TRANSACTIONS_TOPIC}")
+
+
+def publish_submissions(spark: SparkSession, folder: str, sink: str | None = None) -> DataFrame:
+    """Publish each valid form request as one transaction message; returns the messages.
+
+    `sink` (by default a fresh folder below the checkpoint folder) gets the
+    topic folder and the report `invalid_requests`. Event ids derive from the
+    request ids, so loading a second publication stores nothing more.
+    """
+    return _published(_checked_requests(spark, folder), sink or scratch_path(spark, "publish-submissions"))
 
-    unique = submissions.unique_requests(read_table(spark, folder, "form_requests"))
-    checked = submissions.validate_submissions(unique, read_table(spark, folder, "cards"), read_table(spark, folder, "devices"))
-    return submissions.submission_messages(checked.where(F.size("violations") == 0))
+
+def submission_verdicts(
+    spark: SparkSession,
+    folder: str,
+    rules: RuleSet = DEFAULT_RULES,
+    policy: AlertPolicy = DEFAULT_POLICY,
+    sink: str | None = None,
+) -> DataFrame:
+    """Each request's verdict after validation, scoring after the topic, and alerting.
+
+    Valid requests are published and the others reported, as by `publish_submissions`.
+    """
+    checked = materialize(_checked_requests(spark, folder))
+    _published(checked, sink or scratch_path(spark, "submission-verdicts"))
+    topic_valid = valid_transactions(decode_transactions(read_topic(spark, folder)))
+    return submissions.submission_verdicts(checked, topic_valid, rules, policy)
 
 
 # Equivalent SQL (DuckDB dialect, tables as views under their file names),

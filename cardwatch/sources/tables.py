@@ -1,14 +1,22 @@
-"""Reading the stored tables and lookup tables of a data folder.
+"""Reading the stored tables and lookup tables of a data folder, and adding to them.
 
 Each table is one Parquet dataset `<folder>/<name>.parquet`, read with its
-declared schema so column pruning and filter pushdown reach the scan.
+declared schema so column pruning and filter pushdown reach the scan. A load
+writes a folder of its own inside the dataset; readers look through all of them.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cardwatch.schemas import TABLE_SCHEMAS
+from cardwatch.session import scratch_path
 
 
 def table_path(folder: str, name: str) -> str:
@@ -17,7 +25,7 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table `name` from `folder` with its declared schema."""
-    reader = spark.read
+    reader = spark.read.option("recursiveFileLookup", "true")
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
@@ -27,3 +35,53 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_topic(spark: SparkSession, folder: str, name: str = "txn_topic") -> DataFrame:
     """The message table of a data folder."""
     return read_table(spark, folder, name)
+
+
+def read_if_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The dataset at `path`, or no rows while nothing has been written there."""
+    try:
+        return spark.read.option("recursiveFileLookup", "true").schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def record_once(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
+    """Append the rows whose `keys` the dataset at `path` lacks, each key once.
+
+    The keys must not be null. Recording the same rows again adds nothing.
+    """
+    known = read_if_written(rows.sparkSession, path, rows.schema).select(*keys)
+    rows.dropDuplicates(list(keys)).join(known, list(keys), "left_anti").write.mode("append").parquet(path)
+
+
+@dataclass(frozen=True)
+class Stores:
+    """The three stored tables: those of `folder`, and rows added to them since.
+
+    Added rows go to the tables below `additions`, so `folder` is only read.
+    Without `additions` they go into the tables of `folder` themselves, which
+    must then be Parquet folders.
+    """
+
+    folder: str
+    additions: str | None = None
+
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        """All rows of a table, given and added."""
+        given = read_table(spark, self.folder, name)
+        if self.additions is None:
+            return given
+        return given.unionByName(read_if_written(spark, table_path(self.additions, name), TABLE_SCHEMAS[name]))
+
+    def append(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add rows to a table and return them as written."""
+        path = f"{table_path(self.additions or self.folder, name)}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+
+
+def scratch_stores(spark: SparkSession, folder: str, additions: str | None, job: str) -> Stores:
+    """The stores of `folder`, with `additions` or else a fresh folder for the rows a job adds."""
+    return Stores(folder, additions or scratch_path(spark, job))

@@ -1,71 +1,19 @@
 """Durable card device memory for streams.
 
-Window functions are not allowed on streams, so the home device of a card is
-kept in Spark's state store: `applyInPandasWithState` keyed by card_id holds
-one value per card and never expires it. A key's rows can reach the function
-in several unsorted chunks, so they are gathered and sorted by arrival order
-before the first one is taken. Rejected rows pass through without touching
-the state. The state lives in the query checkpoint, so a restart resumes with
-the memory it had.
+The home device of a card is the device of its first valid message. A stream
+keeps it in a table (card_id, home_device_id) beside its checkpoint, so the work
+of each micro-batch is ordinary joins: no card's rows have to meet in one task,
+and a restart resumes with the memory it had.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-STATE_SCHEMA = T.StructType([T.StructField("home_device_id", T.StringType())])
-
-
-def _home_device_fn(order: Sequence[str], valid_col: str | None):
-    order = list(order)
-
-    def fn(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        frames = [c for c in chunks if len(c)]
-        if not frames:
-            return
-        rows = pd.concat(frames, ignore_index=True).sort_values(order, kind="stable")
-        valid = rows[valid_col].astype(bool) if valid_col else pd.Series(True, index=rows.index)
-        if state.exists:
-            home = state.get[0]
-        elif valid.any():
-            first = rows.loc[valid, "device_id"].iloc[0]
-            home = None if pd.isna(first) else first
-            state.update((home,))
-        else:
-            home = None
-        known = state.exists
-        rows["home_device_id"] = [home if (ok and known) else None for ok in valid]
-        yield rows
-
-    return fn
-
-
-def with_home_devices(
-    rows: DataFrame,
-    order: Sequence[str] = ("partition", "offset"),
-    valid_col: str | None = None,
-) -> DataFrame:
-    """Streaming rows with `home_device_id` from per-card state.
-
-    `rows` needs card_id, device_id and the `order` columns. With `valid_col`,
-    only rows where it is true set or read the memory; the others pass through
-    with a null home device.
-    """
-    out_schema = T.StructType(list(rows.schema.fields) + [T.StructField("home_device_id", T.StringType())])
-    return rows.groupBy(F.col("card_id")).applyInPandasWithState(
-        _home_device_fn(order, valid_col),
-        out_schema,
-        STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
 
+from cardwatch.operators.scoring import home_devices
+from cardwatch.operators.skew import skew_safe_join
+from cardwatch.sources.tables import read_if_written, record_once
 
 HOME_TABLE_SCHEMA = T.StructType(
     [
@@ -75,30 +23,19 @@ HOME_TABLE_SCHEMA = T.StructType(
 )
 
 
+def save_home_devices(homes: DataFrame, homes_path: str) -> None:
+    """Add the home devices of cards that the table does not know yet."""
+    record_once(homes.select("card_id", "home_device_id"), homes_path, ["card_id"])
+
+
 def attach_from_home_table(valid_batch: DataFrame, homes_path: str) -> DataFrame:
     """Add `home_device_id` to one micro-batch from a device-memory table, growing it.
 
-    The table (card_id, home_device_id) lives beside the query checkpoint.
     Cards the table lacks take the device of their first row in the batch
-    (arrival order) and are appended, insert-if-absent, so replaying a batch
-    finds the same devices. Only the batch's cards are read back.
+    (arrival order) and are appended, so replaying a batch finds the same
+    devices. Only the batch's cards are joined to the rows.
     """
-    from cardwatch.operators.loading import insert_if_absent
-    from cardwatch.operators.scoring import home_devices
-    from cardwatch.operators.skew import skew_safe_join
-
-    spark = valid_batch.sparkSession
-
-    def homes() -> DataFrame:
-        cards = valid_batch.select("card_id").distinct()
-        try:
-            table = spark.read.schema(HOME_TABLE_SCHEMA).parquet(homes_path)
-        except Exception as exc:  # before the first batch there is no table
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-            table = spark.createDataFrame([], HOME_TABLE_SCHEMA)
-        return table.join(cards, on="card_id", how="left_semi")
-
-    firsts = home_devices(valid_batch).select("card_id", "home_device_id")
-    insert_if_absent(firsts, homes(), "card_id").write.mode("append").parquet(homes_path)
-    return skew_safe_join(valid_batch, homes(), "card_id", row_id=("partition", "offset"))
+    save_home_devices(home_devices(valid_batch), homes_path)
+    cards = valid_batch.select("card_id").distinct()
+    homes = read_if_written(valid_batch.sparkSession, homes_path, HOME_TABLE_SCHEMA).join(cards, "card_id", "left_semi")
+    return skew_safe_join(valid_batch, homes, "card_id", row_id=("partition", "offset"))

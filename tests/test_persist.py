@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from cardwatch.config import ALERTS_TOPIC, RISK_SCORES_TOPIC, TRANSACTIONS_TOPIC
-from cardwatch.plans import loading, streams
-from cardwatch.sources.tables import read_table
+from cardwatch.plans import audit, loading, streams
+from cardwatch.plans.scoring import score_transactions
+from cardwatch.sources.tables import Stores, read_table
 from cardwatch.streaming import jobs
 
 
@@ -16,17 +17,16 @@ def _drain(q):
 
 def test_stream_persist_twice_adds_nothing(spark, sf_small, workdir):
     risk, alerts = streams.run_risk_and_alerts(spark, sf_small, f"{workdir}/bus")
-    stores = f"{workdir}/stores"
-    streams.copy_stores(spark, sf_small, stores)
+    stores = Stores(sf_small, f"{workdir}/stores")
     sources = {TRANSACTIONS_TOPIC: f"{sf_small}/txn_topic.parque[t]", RISK_SCORES_TOPIC: risk, ALERTS_TOPIC: alerts}
     _drain(jobs.start_persist(spark, sources, stores, f"{workdir}/ckpt1"))
-    first = {n: read_table(spark, stores, n).count() for n in ("txn_store", "risk_store", "alert_store")}
+    first = {n: stores.read(spark, n).count() for n in ("txn_store", "risk_store", "alert_store")}
     # A second job with a fresh checkpoint replays every message: nothing may be added.
     _drain(jobs.start_persist(spark, sources, stores, f"{workdir}/ckpt2"))
-    second = {n: read_table(spark, stores, n).count() for n in ("txn_store", "risk_store", "alert_store")}
+    second = {n: stores.read(spark, n).count() for n in ("txn_store", "risk_store", "alert_store")}
     assert first == second
     for name, key in (("txn_store", "event_id"), ("risk_store", "risk_event_id"), ("alert_store", "alert_id")):
-        table = read_table(spark, stores, name)
+        table = stores.read(spark, name)
         assert table.select(key).distinct().count() == table.count()
     added = first["txn_store"] - read_table(spark, sf_small, "txn_store").count()
     assert added == loading.load_transactions(spark, sf_small).count()
@@ -51,24 +51,33 @@ def test_jdbc_landing_is_idempotent(spark, sf_small, workdir):
 
 
 def test_batch_load_twice_adds_nothing(spark, sf_small, workdir):
-    stores = f"{workdir}/stores"
-    streams.copy_stores(spark, sf_small, stores)
+    stores = Stores(sf_small, f"{workdir}/stores")
     topic = f"{sf_small}/txn_topic.parquet"
     first = {r["table_name"]: r for r in loading.run_load(spark, topic, stores, f"{workdir}/q1").collect()}
     second = {r["table_name"]: r for r in loading.run_load(spark, topic, stores, f"{workdir}/q2").collect()}
     assert first["transactions"]["rows_added"] == loading.load_transactions(spark, sf_small).count()
     assert first["risk_scores"]["rows_added"] == loading.load_risk_scores(spark, sf_small).count()
     assert all(r["rows_added"] == 0 for r in second.values())
+    # Every message is scored or has a scoring row in the quarantine; the second run records nothing.
+    loading.run_load(spark, topic, stores, f"{workdir}/q1")
     quarantined = spark.read.parquet(f"{workdir}/q1/transactions")
-    assert quarantined.count() == loading.constraint_violations(spark, sf_small).where("size(violations) > 0").count()
+    unstorable = loading.constraint_violations(spark, sf_small).where("size(violations) > 0").count()
+    assert quarantined.where("stage = 'storing'").count() == unstorable
+    messages = read_table(spark, sf_small, "txn_topic").select("partition", "offset", "value")
+    unscored = quarantined.where("stage = 'scoring'").select("partition", "offset", "value")
+    rest = score_transactions(spark, sf_small).select("partition", "offset").join(messages, ["partition", "offset"])
+    assert sorted(map(str, unscored.union(rest).collect())) == sorted(map(str, messages.collect()))
 
 
-def test_rescore_backfill_once_per_version(spark, sf_small, workdir):
-    from cardwatch.plans import audit
+def test_loads_add_nothing_to_the_same_additions(spark, sf_small, workdir):
+    for load in (loading.load_transactions, loading.load_risk_scores, loading.load_alerts):
+        first = load(spark, sf_small, f"{workdir}/{load.__name__}")
+        assert first.count() > 0
+        assert load(spark, sf_small, f"{workdir}/{load.__name__}").count() == 0
+
 
-    stores = f"{workdir}/stores"
-    streams.copy_stores(spark, sf_small, stores)
-    n = audit.run_rescore_backfill(spark, stores, "v9")
+def test_rescore_backfill_once_per_version(spark, sf_small, workdir):
+    n = audit.rescore_backfill(spark, sf_small, "v9", additions=workdir).count()
     assert n > 0
-    assert audit.run_rescore_backfill(spark, stores, "v9") == 0
-    assert audit.run_rescore_backfill(spark, stores, "v10") == n
+    assert audit.rescore_backfill(spark, sf_small, "v9", additions=workdir).count() == 0
+    assert audit.rescore_backfill(spark, sf_small, "v10", additions=workdir).count() == n

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.operators.decode import decode_risk_events
 from cardwatch.plans.scoring import score_transactions
+from cardwatch.sources.messages import read_messages
 from cardwatch.streaming import jobs
 
 
@@ -43,7 +44,7 @@ def test_stream_scoring_equals_batch_across_restart(spark, sf_small, workdir):
         if i == len(files) // 2:
             _drain(jobs.start_risk_scores(spark, staged, f"{workdir}/risk", f"{workdir}/ckpt", max_files_per_trigger=1))
     _drain(jobs.start_risk_scores(spark, staged, f"{workdir}/risk", f"{workdir}/ckpt", max_files_per_trigger=1))
-    streamed = decode_risk_events(spark.read.parquet(f"{workdir}/risk")).select(
+    streamed = decode_risk_events(read_messages(spark, f"{workdir}/risk")).select(
         "partition", "offset", "risk_event_id", "transaction_event_id", "card_id", "risk_score", "risk_label", "reasons"
     )
     batch = score_transactions(spark, sf_small).drop("evaluated_at")
@@ -61,22 +62,21 @@ def test_stream_alerts_equal_batch_alerts(spark, sf_small, workdir):
     from cardwatch.operators.decode import decode_alerts
 
     cols = ["alert_id", "risk_event_id", "transaction_event_id", "card_id", "risk_score", "severity", "action", "reasons"]
-    streamed = decode_alerts(spark.read.parquet(f"{workdir}/alerts")).select(*cols)
+    streamed = decode_alerts(read_messages(spark, f"{workdir}/alerts")).select(*cols)
     batch = build_alerts(spark, sf_small).select(*cols)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
 def test_end_to_end_restart_adds_each_row_once(spark, sf_small, workdir):
-    from cardwatch.plans import loading, streams
-    from cardwatch.sources.tables import read_table
+    from cardwatch.plans import loading
+    from cardwatch.sources.tables import Stores
 
     src = _split_topic(spark, sf_small, f"{workdir}/topic", 4)
     files = sorted(spark.read.parquet(src).inputFiles())
     staged = f"{workdir}/staged"
     os.makedirs(staged)
-    stores = f"{workdir}/stores"
-    streams.copy_stores(spark, sf_small, stores)
-    before = {n: read_table(spark, stores, n).count() for n in ("txn_store", "risk_store", "alert_store")}
+    stores = Stores(sf_small, f"{workdir}/stores")
+    before = {n: stores.read(spark, n).count() for n in ("txn_store", "risk_store", "alert_store")}
     for i, f in enumerate(files):
         target = f"{staged}/f{i:03d}.parquet"
         shutil.copy(f.replace("file://", "").replace("file:", ""), target)
@@ -84,11 +84,11 @@ def test_end_to_end_restart_adds_each_row_once(spark, sf_small, workdir):
         if i == len(files) // 2:
             _drain(jobs.start_end_to_end(spark, staged, stores, f"{workdir}/ckpt", max_files_per_trigger=1))
     _drain(jobs.start_end_to_end(spark, staged, stores, f"{workdir}/ckpt", max_files_per_trigger=1))
-    added = {n: read_table(spark, stores, n).count() - before[n] for n in before}
+    added = {n: stores.read(spark, n).count() - before[n] for n in before}
     assert added["txn_store"] == loading.load_transactions(spark, sf_small).count()
     assert added["risk_store"] == loading.load_risk_scores(spark, sf_small).count()
     assert added["alert_store"] == loading.load_alerts(spark, sf_small).count()
-    risk_ids = read_table(spark, stores, "risk_store").select("risk_event_id")
+    risk_ids = stores.read(spark, "risk_store").select("risk_event_id")
     assert risk_ids.distinct().count() == risk_ids.count()
 
 

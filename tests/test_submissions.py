@@ -9,7 +9,8 @@ import json
 from datetime import datetime, timedelta, timezone
 
 from cardwatch.operators.decode import decode_transactions, valid_transactions
-from cardwatch.operators.submissions import submission_verdicts, validate_submissions
+from cardwatch.operators.submissions import submission_verdicts, unique_requests, validate_submissions
+from cardwatch.plans.submissions import publish_submissions
 from cardwatch.schemas import CARDS, DEVICES, FORM_REQUESTS
 from tests.conftest import envelopes
 
@@ -55,10 +56,31 @@ def test_verdicts_use_topic_device_memory(spark):
         _req("e", "card2", "pos_purchase", "grocery", -1.0, "US", "device_0002", 5),
     ], FORM_REQUESTS)
     valid_topic = valid_transactions(decode_transactions(topic))
-    got = {r["request_id"]: r for r in submission_verdicts(reqs, cards, devices, valid_topic).collect()}
+    checked = validate_submissions(unique_requests(reqs), cards, devices)
+    got = {r["request_id"]: r for r in submission_verdicts(checked, valid_topic).collect()}
     assert set(got) == {"a", "b", "c", "d", "e"}
     assert (got["a"]["outcome"], got["a"]["reasons"]) == ("accepted", ["NEW_DEVICE"])
     assert (got["b"]["outcome"], got["b"]["action"]) == ("blocked", "BLOCK_CARD")
     assert got["c"]["reasons"] == [] and got["d"]["reasons"] == ["NEW_DEVICE"]
     assert got["e"]["outcome"] == "invalid" and got["e"]["severity"] is None
     assert len({r["event_id"] for r in got.values()}) == 5
+
+
+def test_published_requests_decode_to_their_values(spark, workdir):
+    cards, devices = _tables(spark)
+    reqs = spark.createDataFrame([
+        _req("a", "card1", "pos_purchase", "grocery", 20.5, "US", "device_0002", 1),
+        _req("a", "card1", "pos_purchase", "grocery", 99.0, "US", "device_0002", 2),
+        _req("b", "card1", "pos_purchase", "grocery", float("inf"), "US", "device_0001", 2),
+        _req("c", "nobody", "pos_purchase", "grocery", 1.0, "US", "device_0001", 3),
+    ], FORM_REQUESTS)
+    for name, table in (("form_requests", reqs), ("cards", cards), ("devices", devices)):
+        table.write.parquet(f"{workdir}/{name}.parquet")
+    messages = publish_submissions(spark, workdir, f"{workdir}/bus")
+    got = decode_transactions(messages, keep=("request_id", "key", "topic")).collect()
+    assert [(r.request_id, bytes(r.key), r.topic, r.amount, r.source, r.reject_reason) for r in got] == [
+        ("a", b"card1", "transactions", 20.5, "ui", None)
+    ]
+    assert got[0].timestamp.replace(tzinfo=timezone.utc) == T0 + timedelta(minutes=1)
+    report = {r.request_id: r.violations for r in spark.read.parquet(f"{workdir}/bus/invalid_requests").collect()}
+    assert report == {"b": ["infinite_amount"], "c": ["unknown_card"]}
