@@ -8,6 +8,8 @@ per-row projection, so it fuses into the scan stage with no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,6 +56,16 @@ def _is_finite(x: Column) -> Column:
 
 _CORRUPT = "_corrupt_record"
 _PARSE_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}
+
+
+def only_object(text: Column, names: Sequence[str]) -> Column:
+    """The named fields, as text, of a text that is exactly one JSON object; else null."""
+    wrapped = F.concat(F.lit('{"only":['), text, F.lit('],"end":1}'))
+    fields = ", ".join(f"{name}: string" for name in names)
+    parsed = F.from_json(wrapped, f"only array<struct<{fields}>>, end int", {"allowSingleQuotes": "false"})
+    return F.when((F.size(parsed["only"]) == 1) & parsed["end"].isNotNull(), F.get(parsed["only"], F.lit(0)))
+
+
 _WRAPPED = T.StructType([
     T.StructField("only", T.ArrayType(TRANSACTION_BODY)),
     T.StructField("end", T.IntegerType()),

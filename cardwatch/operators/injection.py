@@ -94,9 +94,9 @@ def inject_new_device(
     `homes` (card_id, home_device_id) defaults to the home devices of `rows`.
     The replacement is uniform over the pool without the home device: draw an
     index among N-1 (or N when the home device is not in the pool) and step
-    over the home device's index. The per-card table is written once and
-    joined with hot cards salted; the pool lookup is an equi-join on the
-    index; the pool size is one scalar counted up front.
+    over the home device's index. Only the rows drawn for a new device are
+    joined: to the per-card table with hot cards salted, then to the pool on the
+    index. All others pass by. The pool size is one scalar counted up front.
     """
     pool = indexed_devices(devices)
     pool_size = pool.count()
@@ -109,25 +109,16 @@ def inject_new_device(
             how="left",
         ).select("card_id", "_home_index", "message_count")
     )
-    fired = _draw(seed, "new_device", row_id) < F.lit(patterns.new_device_rate)
-    with_home = salted_join(rows, home_idx, "card_id", row_id=row_id, count_col="message_count", how="left").drop(
-        "message_count"
-    )
+    drawn = F.coalesce(_draw(seed, "new_device", row_id) < F.lit(patterns.new_device_rate), F.lit(False))
+    with_home = salted_join(rows.where(drawn), home_idx, "card_id", row_id=row_id, count_col="message_count", how="left")
     choices = F.lit(pool_size) - F.when(F.col("_home_index").isNotNull(), 1).otherwise(0)
     raw_idx = (F.floor(_draw(seed, "new_device_pick", row_id) * choices) + 1).cast("int")
     idx = F.when(F.col("_home_index").isNotNull() & (raw_idx >= F.col("_home_index")), raw_idx + 1).otherwise(raw_idx)
-    picked = with_home.withColumn("_pick", F.when(fired & (choices > 0), idx)).withColumn("_fired", fired & (choices > 0))
-    # Rows that keep their device get keys that no device has, so they spread over all tasks.
-    spread = (-1 - F.pmod(F.xxhash64(*row_id), F.lit(65_536))).cast("int")
-    joined = picked.withColumn("_pick", F.coalesce("_pick", spread)).join(
-        pool.select(F.col("device_index").alias("_pick"), F.col("device_id").alias("_new_device")),
-        on="_pick",
-        how="left",
-    )
-    out = joined.withColumns(
-        {"device_id": F.when(F.col("_fired"), F.col("_new_device")).otherwise(F.col("device_id")), flag: F.col("_fired")}
-    )
-    return out.select(*rows.columns, *([flag] if flag not in rows.columns else []))
+    replaced = with_home.withColumn("_pick", F.when(choices > 0, idx)).join(
+        pool.select(F.col("device_index").alias("_pick"), F.col("device_id").alias("_new_device")), on="_pick", how="left"
+    ).withColumns({"device_id": F.coalesce("_new_device", "device_id"), flag: F.col("_new_device").isNotNull()})
+    columns = [*rows.columns, *([flag] if flag not in rows.columns else [])]
+    return rows.where(~drawn).withColumn(flag, F.lit(False)).select(*columns).unionByName(replaced.select(*columns))
 
 
 def inject_atm_anomaly(

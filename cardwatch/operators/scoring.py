@@ -186,16 +186,15 @@ def home_devices(valid: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> Data
 def attach_home_devices(
     valid: DataFrame,
     order: Sequence[str] = ARRIVAL_ORDER,
-    history: DataFrame | None = None,
+    seen: DataFrame | None = None,
 ) -> DataFrame:
     """Add `home_device_id` to every valid row.
 
-    With `history` (earlier valid rows, same columns), home devices are taken
-    over history and `valid` together, so scoring resumed after a stop sees
-    the device memory the earlier messages built.
+    Home devices are taken over `seen`, by default the rows themselves. Give it
+    when the cards also used devices in rows that need no scoring; it must
+    hold the rows of `valid` too.
     """
-    basis = valid if history is None else history.select(valid.columns).unionByName(valid)
-    homes = materialize(home_devices(basis, order).select("card_id", "home_device_id", "message_count"))
+    homes = materialize(home_devices(valid if seen is None else seen, order).select("card_id", "home_device_id", "message_count"))
     joined = salted_join(valid, homes, "card_id", row_id=order, count_col="message_count", how="inner")
     return joined.drop("message_count")
 
@@ -210,7 +209,9 @@ def score_transactions(
     """One risk event per valid transaction row.
 
     `valid` is the output of `valid_transactions`; `order` names the arrival
-    order columns. Returns the columns of `SCORED_COLUMNS`.
+    order columns. `history` holds earlier valid rows, so that scoring resumed
+    after a stop sees the device memory they built. Returns `SCORED_COLUMNS`.
     """
-    with_home = attach_home_devices(valid, order, history)
+    seen = valid if history is None else history.select(valid.columns).unionByName(valid)
+    with_home = attach_home_devices(valid, order, seen)
     return apply_rules(with_home, rules, clock=clock, keep=tuple(order))

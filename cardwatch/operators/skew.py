@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwatch.session import materialize
+
 DEFAULT_HOT_FRACTION = 0.001
 DEFAULT_BUCKETS = 64
 
@@ -76,8 +78,9 @@ def skew_safe_join(
     """`big.join(small, key, how)` for a `small` side with one row per key.
 
     Hot keys are counted on `big` itself (a scan of the key column only, with
-    map-side partial counts), then the join is salted as in `salted_join`.
+    map-side partial counts) and the short list is written once, then the join
+    is salted as in `salted_join`.
     """
     counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("_key_rows"))
-    hot = hot_keys(counts, key, "_key_rows", fraction)
+    hot = materialize(hot_keys(counts, key, "_key_rows", fraction))
     return _join_with_salt(big, small, key, hot, row_id, how, buckets)

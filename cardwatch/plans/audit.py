@@ -225,13 +225,15 @@ def stored_submissions(txn: DataFrame) -> DataFrame:
     return txn.where(source == F.lit("ui"))
 
 
-def correlated_alerts(txn: DataFrame, alerts: DataFrame, timeout_seconds: int = VERDICT_TIMEOUT_SECONDS) -> DataFrame:
+def correlated_alerts(
+    txn: DataFrame, alerts: DataFrame, timeout_seconds: int = VERDICT_TIMEOUT_SECONDS, with_body: bool = False
+) -> DataFrame:
     """Each form submission with its first alert inside the verdict window, or none.
 
     The window is transaction_timestamp <= created_at < transaction_timestamp
     + timeout. The equi-join on the transaction id carries the time condition;
     the first match per submission is a min over a struct, which reuses the
-    join's partitioning on the id.
+    join's partitioning on the id. Alert bodies are carried only `with_body`.
     """
     subs = stored_submissions(txn).select("event_id", "card_id", "transaction_timestamp")
     a = alerts.select(
@@ -241,7 +243,7 @@ def correlated_alerts(txn: DataFrame, alerts: DataFrame, timeout_seconds: int =
         "action",
         "created_at",
         F.col("card_id").alias("_alert_card"),
-        F.col("raw_event").alias("_alert_body"),
+        (F.col("raw_event") if with_body else F.lit(None).cast("string")).alias("_alert_body"),
     )
     cond = (
         (F.col("event_id") == F.col("_tid"))
@@ -288,7 +290,7 @@ def stored_submission_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict each form submitter would see, from the stored tables."""
     txn = read_table(spark, folder, "txn_store")
     alerts = read_table(spark, folder, "alert_store")
-    c = correlated_alerts(txn, alerts)
+    c = correlated_alerts(txn, alerts, with_body=True)
     body = F.from_json("alert_body", "risk_score double, reasons array<string>")
     reasons = F.when(F.col("matched"), F.coalesce(body["reasons"], F.array().cast("array<string>")))
     return c.select(
@@ -306,12 +308,15 @@ def stored_submission_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 STORE_ORDER = ("_created_null", "_created_at", "_id_null", "_store_event_id")
 
 
-def rescored_store(txn: DataFrame, rules: RuleSet = DEFAULT_RULES, clock: Column | None = None) -> DataFrame:
+def rescored_store(
+    txn: DataFrame, rules: RuleSet = DEFAULT_RULES, clock: Column | None = None, without: DataFrame | None = None
+) -> DataFrame:
     """Stored transactions re-read from their JSON bodies and scored.
 
     Arrival order is created_at then event_id, nulls last; home devices come
     from that order over the store alone. Bodies that would be rejected as
-    messages are skipped.
+    messages are skipped, and so are the `_store_event_id`s of `without`, whose
+    devices still count.
     """
     as_messages = txn.select(
         F.col("created_at").isNull().alias("_created_null"),
@@ -321,7 +326,8 @@ def rescored_store(txn: DataFrame, rules: RuleSet = DEFAULT_RULES, clock: Column
         F.encode(F.col("raw_event"), "UTF-8").alias("value"),
     )
     decoded = valid_transactions(decode_transactions(as_messages, keep=STORE_ORDER))
-    with_home = attach_home_devices(decoded, order=STORE_ORDER)
+    rows = decoded if without is None else decoded.join(without, "_store_event_id", "left_anti").select(*decoded.columns)
+    with_home = attach_home_devices(rows, order=STORE_ORDER, seen=decoded)
     return apply_rules(with_home, rules, clock=clock, keep=("_store_event_id", "card_id", "amount"))
 
 

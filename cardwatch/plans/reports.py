@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from cardwatch.config import STORE_TABLE_NAMES
 from cardwatch.functions.text import iso_timestamp
-from cardwatch.operators.skew import skew_safe_join
 from cardwatch.sources.tables import read_table
 
 AUDIT_COLUMNS = ("event_id", "card_id", "amount", "country", "risk_score", "risk_label", "severity", "action")
@@ -84,18 +83,15 @@ def recent_audit_trail(spark: SparkSession, folder: str, n: int = 10) -> DataFra
     return ordered.limit(n).select(*AUDIT_COLUMNS)
 
 
-def _match_set(df: DataFrame, column: str, values, value_column: str, row_id=None) -> DataFrame:
+def _match_set(df: DataFrame, column: str, values, value_column: str) -> DataFrame:
     """Rows whose `column` is in `values`.
 
-    A Python collection becomes an IN list pushed to the scan. A DataFrame of
-    values is de-duplicated and joined; with `row_id`, keys holding a large
-    share of `df` are salted so a hot card does not load one task.
+    A Python collection becomes an IN list pushed to the scan. A table of values
+    is semi-joined as it is: both sides are plain shuffles then, so adaptive
+    execution can split a card that holds a large share of the rows.
     """
     if isinstance(values, DataFrame):
-        keys = values.select(F.col(value_column).alias(column)).where(F.col(column).isNotNull()).distinct()
-        if row_id:
-            return skew_safe_join(df, keys, column, row_id=row_id).select(*df.columns)
-        return df.join(keys, on=column, how="left_semi").select(*df.columns)
+        return df.join(values.select(F.col(value_column).alias(column)), on=column, how="left_semi").select(*df.columns)
     return df.where(F.col(column).isin(sorted(set(values))))
 
 
@@ -111,7 +107,7 @@ def events_for_cards(spark: SparkSession, folder: str, cards: Iterable[str] | Da
     ]
     out = None
     for name, df, key, when in parts:
-        picked = _match_set(df.select(key, "card_id", when, "raw_event"), "card_id", cards, "card_id", row_id=(key,))
+        picked = _match_set(df.select(key, "card_id", when, "raw_event"), "card_id", cards, "card_id")
         shaped = picked.select(
             F.lit(name).alias("table_name"),
             F.col(key).alias("row_id"),

@@ -23,6 +23,7 @@ from cardwatch.config import (
     RuleSet,
 )
 from cardwatch.functions.timeutil import seconds_between, utc_date
+from cardwatch.operators.components import connected_components
 from cardwatch.operators.decode import decode_transactions, valid_transactions
 from cardwatch.operators.loading import first_per_key
 from cardwatch.operators.scoring import (
@@ -34,8 +35,10 @@ from cardwatch.operators.scoring import (
     signal_foreign_country,
     signal_new_device,
 )
+from cardwatch.operators.skew import skew_safe_join
 from cardwatch.plans.reports import ranked
 from cardwatch.plans.scoring import SCORED_MESSAGES_CTE
+from cardwatch.session import written
 from cardwatch.sources.tables import read_table, read_topic
 
 BROKER_TIME = "broker_time"
@@ -146,11 +149,14 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conflicting_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """Event ids carried by two or more valid messages, and whether their content differs."""
+    """Event ids carried by two or more valid messages, and whether their content differs.
+
+    Bodies are compared by their SHA-256, so none of them is shuffled.
+    """
     rows = valid_messages(spark, folder)
     return rows.groupBy("event_id").agg(
         F.count(F.lit(1)).alias("messages"),
-        F.count_distinct("raw_event").alias("distinct_bodies"),
+        F.count_distinct(F.unhex(F.sha2("raw_event", 256))).alias("distinct_bodies"),
         F.min(F.struct("partition", "offset")).alias("_first"),
         F.min("amount").alias("_lo"),
         F.max("amount").alias("_hi"),
@@ -250,6 +256,34 @@ def threshold_what_if(
     )
 
 
+def device_rings(spark: SparkSession, folder: str, min_events: int = 2) -> DataFrame:
+    """Cards linked through shared devices, directly or by way of other cards.
+
+    A card and a device are linked when at least `min_events` distinct event ids
+    occur with both. Rings are the connected components of these links that hold
+    two or more cards; a ring is named for its smallest card id.
+    """
+    used = valid_messages(spark, folder).where(F.col("device_id").isNotNull()).groupBy("card_id", "device_id").agg(
+        F.count_distinct("event_id").alias("_events")
+    )
+    # The prefixes keep a card and a device of the same name apart, and cards first.
+    links = written(
+        used.where(F.col("_events") >= min_events).select(
+            "card_id", F.concat(F.lit("c"), "card_id").alias("_card"), F.concat(F.lit("d"), "device_id").alias("_device")
+        ),
+        "card-devices",
+    )
+    groups = connected_components(links, "_card", "_device")
+    sizes = groups.groupBy("component").agg(
+        F.count(F.when(F.col("id").startswith("c"), 1)).alias("ring_cards"),
+        F.count(F.when(F.col("id").startswith("d"), 1)).alias("ring_devices"),
+    ).where("ring_cards > 1")
+    cards = links.groupBy("card_id", F.col("_card").alias("id")).agg(F.count(F.lit(1)).alias("card_devices"))
+    return skew_safe_join(cards.join(groups, "id"), sizes, "component", row_id=("card_id",)).select(
+        "card_id", F.expr("substring(component, 2)").alias("ring_id"), "ring_cards", "ring_devices", "card_devices"
+    )
+
+
 def approx_devices_per_card(spark: SparkSession, folder: str, log_size: int = 12) -> DataFrame:
     """Per card, an estimate of its distinct non-null devices by a sketch that starts small."""
     return valid_messages(spark, folder).groupBy("card_id").agg(

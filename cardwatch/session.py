@@ -47,3 +47,15 @@ def materialize(df):
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def written(df, name: str):
+    """Write a table below the checkpoint folder and read it back.
+
+    Cuts the lineage like `materialize`. The planner then sees the real size of
+    the table instead of an estimate that multiplies with every join, which
+    matters in loops.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -110,3 +110,43 @@ def test_home_table_keeps_first_device_across_batches_and_replays(spark, workdir
     assert run(first) == {1: "dA", 2: "dA", 3: None}
     table = spark.read.parquet(homes)
     assert table.count() == table.select("card_id").distinct().count() == 3
+
+
+def test_handover_keeps_the_devices_of_earlier_messages(spark, sf_small):
+    from cardwatch.operators.decode import decode_transactions, valid_transactions
+    from cardwatch.operators.scoring import score_transactions as score_rows
+    from cardwatch.plans.streams import CUT_OVER, stream_scoring_handover
+
+    topic = spark.read.parquet(f"{sf_small}/txn_topic.parquet")
+    starts = topic.where(F.col("timestamp") >= F.lit(CUT_OVER)).groupBy("partition").agg(F.min("offset").alias("start"))
+    rows = topic.join(starts, "partition", "left")
+    later = F.coalesce(F.col("offset") >= F.col("start"), F.lit(False))
+    new, old = (valid_transactions(decode_transactions(rows.where(side))) for side in (later, ~later))
+    want = score_rows(new, history=old).drop("evaluated_at")
+    got = stream_scoring_handover(spark, sf_small).drop("evaluated_at")
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0
+
+
+def test_saved_devices_never_replace_those_of_the_checkpoint(spark, workdir):
+    from cardwatch.streaming.state import save_home_devices
+
+    for device in ("first", "second"):
+        save_home_devices(spark.createDataFrame([("c1", device)], "card_id string, home_device_id string"), f"{workdir}/homes")
+    assert [tuple(r) for r in spark.read.parquet(f"{workdir}/homes").collect()] == [("c1", "first")]
+
+
+def test_quarantine_keeps_bytes_and_records_once(spark, workdir):
+    from tests.conftest import envelopes
+
+    # Made-up messages: broken UTF-8, no body, an empty one, and one without a country, which can be stored.
+    bad = [b"\xff\xfe{", None, b"", b'{"event_id": "00000000-0000-4000-8000-000000000001", "timestamp": "2026-03-02T00:00:00Z", '
+           b'"card_id": "c", "transaction_type": "t", "amount": 1, "device_id": "d"}']
+    envelopes(spark, [(0, i, value) for i, value in enumerate(bad)]).write.parquet(f"{workdir}/topic")
+    for run in ("first", "again"):
+        _drain(jobs.start_quarantine(spark, f"{workdir}/topic", f"{workdir}/rejected", f"{workdir}/{run}"))
+    rows = spark.read.parquet(f"{workdir}/rejected").orderBy("offset", "stage").collect()
+    assert [(r.offset, r.stage, r.reasons) for r in rows] == [
+        *[(i, stage, ["undecodable"]) for i in range(3) for stage in ("scoring", "storing")], (3, "scoring", ["missing_key"])
+    ]
+    assert [None if r.value is None else bytes(r.value) for r in rows] == [bad[r.offset] for r in rows]
