@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm.storage import materialize, written
+from cardwatch.llm.storage import written
 
 
 def whole_cells(frames: Iterator[pd.DataFrame], key: str, rows: int = 100_000) -> Iterator[pd.DataFrame]:
@@ -77,10 +77,12 @@ def components(edges: DataFrame) -> DataFrame:
     `component` is the smallest id that can be reached. Ids that are their own
     component are left out. Each pass links every id to the smallest neighbour
     it or its neighbours know (alternating large and small stars), until
-    nothing changes; passes grow with the logarithm of the longest chain.
+    nothing changes; passes grow with the logarithm of the longest chain. The links
+    are written and read back each time: the planner's size estimate of a mere
+    checkpoint multiplies with every join until it no longer fits in memory.
     """
-    stars = materialize(
-        edges.where("a != b").select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("low")).distinct()
+    stars = written(
+        edges.where("a != b").select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("low")).distinct(), "links"
     )
     before = None
     while True:
@@ -98,4 +100,4 @@ def components(edges: DataFrame) -> DataFrame:
             F.when(F.col("low") == F.col("lowest"), F.col("id")).otherwise(F.col("low")).alias("id"),
             F.col("lowest").alias("low"),
         )
-        stars = materialize(small.distinct())
+        stars = written(small.distinct(), "links")

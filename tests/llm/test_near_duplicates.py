@@ -124,3 +124,9 @@ def test_search_equals_brute_force_with_ties(spark, monkeypatch):
     assert sorted(map(tuple, pivot_search.top_k(rows, "vec_id", "v", "vec_id % 10 = 0", 5).collect())) == want
     few = rows.where("vec_id < 3")
     assert pivot_search.top_k(few, "vec_id", "v", "vec_id = 0", 5).count() == 2
+
+
+def test_components_of_a_long_chain(spark):
+    chain = spark.range(600).selectExpr("(id * 7) % 601 AS a", "((id + 1) * 7) % 601 AS b")
+    got = {r.id: r.component for r in links.components(chain).collect()}
+    assert got == dict.fromkeys(range(1, 601), 0)
