@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,8 +20,8 @@ SAMPLE = 32_768
 CELL_ROWS, CELL_SAMPLE = 2048, 32
 #: Vectors of a cell that are compared in one piece.
 BLOCK_ROWS = 4096
-#: How much nearer another centre may lie for its cell to be searched too.
-SLACK = 0.15
+#: Allowance for rounding in distances between centres and rows.
+ROUNDING = 1e-7
 
 
 def unit(rows: np.ndarray) -> np.ndarray:
@@ -44,21 +45,22 @@ def spherical_kmeans(rows: np.ndarray, cells: int, rounds: int = 12) -> np.ndarr
 def visited_cells(rows: np.ndarray, centres: np.ndarray, slack: float) -> tuple[np.ndarray, np.ndarray]:
     """The home cell of each unit row, and a matrix of the cells it has to be compared in.
 
-    If a linked vector at distance s lives in cell c, then x is at most
-    s * |c - home| nearer to its own centre than to c. With `slack` = s no link is
-    missed; chance directions use far less of that bound, so a smaller slack
-    finds nearly all links with far fewer cells.
+    If a vector at an angle t of x lives in cell c, then the cosine of x to its
+    own centre is at most sin(t) * |c - home| above that to c. With `slack` =
+    sin(t) no pair within that angle is missed. Of two cells, only rows of the
+    first visit the second, so each pair of rows meets once.
     """
     near = rows @ centres.T
     home = near.argmax(axis=1)
     between = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))
-    visits = near.max(axis=1, keepdims=True) - near <= slack * between[home]
+    visits = near.max(axis=1, keepdims=True) - near <= slack * between[home] + ROUNDING
+    visits &= np.arange(len(centres)) >= home[:, None]
     visits[np.arange(len(rows)), home] = True
     return home, visits
 
 
 def near_duplicates(
-    vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embedding", cosine: float = 0.9, slack: float = SLACK
+    vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embedding", cosine: float = 0.9, slack: float | None = None
 ) -> DataFrame:
     """Return vec_id, n_links, component_id and kept for every row of `vectors`.
 
@@ -69,7 +71,10 @@ def near_duplicates(
     and counted as often as they occur. Vectors that are null, all zero or hold
     a null or non-finite part have no links. Vectors of different lengths are
     compared as if the shorter one ended in zeros. Other columns are ignored.
+    By default `slack`, the margin of `visited_cells`, is the smallest that misses no link.
     """
+    if slack is None:
+        slack = math.sqrt(1 - min(max(cosine, 0.0), 1.0) ** 2)
     good = usable("v") & F.exists("v", lambda x: x != 0)
     rows = vectors.select(vectors[vec_id].cast("long").alias("vec_id"), vectors[vector].alias("v")).select(
         "vec_id",
@@ -112,7 +117,7 @@ def near_duplicates(
     known = placed.join(F.broadcast(sizes), "place")  # one row per cell, at most SAMPLE / CELL_SAMPLE
     guests = known.withColumn("i", F.explode(F.sequence(F.lit(0), F.col("homes") - 1))).withColumn("j", block(F.col("guests")))
     hosts = known.where("home").withColumn("i", block(F.col("homes"))).withColumn("j", F.explode(F.sequence(F.lit(0), F.col("guests") - 1)))
-    columns = [F.xxhash64("place", F.col("i").cast("long"), F.col("j").cast("long")).alias("cell"), "id", "copies", "v"]
+    columns = [F.xxhash64("place", F.col("i").cast("long"), F.col("j").cast("long")).alias("cell"), "id", "copies", "home", "v"]
     dealt = guests.select(*columns, F.lit(False).alias("host")).union(hosts.select(*columns, F.lit(True).alias("host")))
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -141,20 +146,28 @@ def near_duplicates(
 
 
 def compare_cell(cell: pd.DataFrame, width: int, cosine: float) -> pd.DataFrame:
-    """Count the links from guests to hosts, and give each id the smallest id of its group here."""
+    """Count the links between guests and hosts, and give each linked id the smallest id of its group here.
+
+    Guests at home in this cell are hosts too and meet each other from both
+    sides; links of other guests are counted for both ends at once.
+    """
     ids, index = np.unique(cell["id"].to_numpy(), return_inverse=True)
-    rows, host = matrix(cell["v"], width), cell["host"].to_numpy()
+    rows, host, home = matrix(cell["v"], width), cell["host"].to_numpy(), cell["home"].to_numpy()
     guests, hosts = np.flatnonzero(~host), np.flatnonzero(host)
-    copies = cell["copies"].to_numpy()[hosts]
+    copies = cell["copies"].to_numpy()
     links, labels = np.zeros(len(ids), np.int64), np.arange(len(ids))
     for start in range(0, len(guests), 512):
         part = guests[start : start + 512]
         near = rows[part] @ rows[hosts].T >= cosine
         near |= index[part][:, None] == index[hosts]  # a vector's own cosine may round to less than 1
-        links[index[part]] = near @ copies
         a, b = np.nonzero(near)
-        join_groups(labels, index[part[a]], index[hosts[b]])
-    return pd.DataFrame({"id": ids, "links": links, "low": ids[labels]})
+        a, b = part[a], hosts[b]
+        np.add.at(links, index[a], copies[b])
+        away = ~home[a]
+        np.add.at(links, index[b[away]], copies[a[away]])
+        join_groups(labels, index[a], index[b])
+    linked = links > 0
+    return pd.DataFrame({"id": ids[linked], "links": links[linked], "low": ids[labels[linked]]})
 
 
 def vector_groups(spark, folder: str) -> DataFrame:

@@ -110,6 +110,19 @@ def test_vector_groups_equal_brute_force(spark, monkeypatch, block_rows, cell_ro
     assert [r.kept for r in got] == [r.vec_id == r.component_id for r in got]
 
 
+def test_no_vector_link_is_lost_between_many_cells(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "CELL_ROWS", 25)
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(1600, 4)) @ rng.normal(size=(4, 16))
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    for cosine in (0.9, 0.99):
+        near = units @ units.T >= cosine
+        got = sorted(vector_dedup.near_duplicates(rows, cosine=cosine).collect())
+        assert [r.n_links for r in got] == (near.sum(axis=1) - 1).tolist()
+        assert [r.component_id for r in got] == groups(len(vectors), lambda a, b: near[a, b])
+
+
 def test_search_equals_brute_force_with_ties(spark, monkeypatch):
     monkeypatch.setattr(pivot_search, "CANDIDATES", 50)
     monkeypatch.setattr(pivot_search, "QUERIES", 7)
