@@ -24,9 +24,12 @@ HEX = "0123456789abcdefABCDEF"
 BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-="
 #: Kind, characters of the class, window length, and bits per character from which a window looks random.
 CLASSES = (("random_hex", HEX, 20, 3.0), ("random_text", BASE64, 24, 3.9))
-#: Candidates that match one of these are no secrets: numbers, samples, counted-up alphabets.
+#: No secrets: numbers, samples, counted-up alphabets. A match excuses the part between separators that it lies in.
 ALLOWED = (r"^[0-9]+$", r"(?i)example|sample|dummy|placeholder", r"(?i)abcdefgh|01234567")
 
+#: Characters of a candidate that part a path or a compound name.
+SEPARATORS = "/_=-"
+
 SPANS = "array<struct<start:int,stop:int,value:string>>"
 
 
@@ -90,14 +93,15 @@ def highest_entropy(value: Column, alphabet: str, window: int) -> Column:
 
 
 def random_strings(text: Column, alphabet: str, window: int, bits: float, allowed: tuple[str, ...]) -> Column:
-    """Runs of `alphabet` with a window of at least `bits` per character that no allowed pattern explains."""
+    """Runs of `alphabet` with a window of at least `bits` per character outside the parts that `allowed` explains."""
     runs = matches(text, f"[{alphabet.replace('-', '')}{'-' * ('-' in alphabet)}]{{{window},}}")
 
+    # A part is tried from its start only, so that the search stays linear in long runs.
+    known = f"(?<![^{SEPARATORS}])[^{SEPARATORS}]*(?:{'|'.join(f'(?:{pattern})' for pattern in allowed)})[^{SEPARATORS}]*"
+
     def secret(run: Column) -> Column:
-        known = F.lit(False)
-        for pattern in allowed:
-            known = known | run["value"].rlike(pattern)
-        return ~known & (highest_entropy(run["value"], alphabet, window) >= bits)
+        unexplained = F.split(run["value"], known, -1) if allowed else F.array(run["value"])
+        return F.exists(unexplained, lambda piece: highest_entropy(piece, alphabet, window) >= bits)
 
     return F.filter(runs, secret)
 
