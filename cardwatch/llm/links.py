@@ -1,4 +1,4 @@
-"""Joining pairwise links into components, inside a task and across the cluster."""
+"""Cells of rows to compare, and joining pairwise links into groups inside a task."""
 
 from __future__ import annotations
 
@@ -69,35 +69,3 @@ def split_large_cells(rows: DataFrame, keys: list[str], item: str, block_rows: i
         .withColumn("cell", F.xxhash64(*keys, F.least("_own", "_other"), F.greatest("_own", "_other")))
         .drop("_blocks", "_own", "_other")
     )
-
-
-def components(edges: DataFrame) -> DataFrame:
-    """Connected components of `edges` (a, b): one row (id, component) per linked id.
-
-    `component` is the smallest id that can be reached. Ids that are their own
-    component are left out. Each pass links every id to the smallest neighbour
-    it or its neighbours know (alternating large and small stars), until
-    nothing changes; passes grow with the logarithm of the longest chain. The links
-    are written and read back each time: the planner's size estimate of a mere
-    checkpoint multiplies with every join until it no longer fits in memory.
-    """
-    stars = written(
-        edges.where("a != b").select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("low")).distinct(), "links"
-    )
-    before = None
-    while True:
-        mark = stars.agg(F.count("*"), F.bit_xor(F.xxhash64("id", "low"))).first()
-        if mark == before:
-            return stars.withColumnRenamed("low", "component")
-        before = mark
-        both = stars.union(stars.select("low", "id"))
-        lowest = both.groupBy("id").agg(F.min("low").alias("lowest"))
-        large = both.join(lowest, "id").where("low > id").select(
-            F.col("low").alias("id"), F.least("lowest", "id").alias("low")
-        )
-        lowest = large.groupBy("id").agg(F.min("low").alias("lowest"))
-        small = large.join(lowest, "id").select(
-            F.when(F.col("low") == F.col("lowest"), F.col("id")).otherwise(F.col("low")).alias("id"),
-            F.col("lowest").alias("low"),
-        )
-        stars = written(small.distinct(), "links")

@@ -21,8 +21,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm.links import components, join_groups, split_large_cells, whole_cells
+from cardwatch.llm.links import join_groups, split_large_cells, whole_cells
 from cardwatch.llm.storage import materialize
+from cardwatch.operators.components import connected_components
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 HASH_SEED = 42
@@ -142,7 +143,7 @@ def near_duplicates(
         .sortWithinPartitions("cell")
         .mapInPandas(link, "a long, b long")
     )
-    groups = classes.join(components(edges), F.col("first_id") == F.col("id"), "left").select(
+    groups = classes.join(connected_components(edges, "a", "b"), F.col("first_id") == F.col("id"), "left").select(
         "fingerprint", F.coalesce("component", "first_id").alias("component_id")
     )
     return prints.join(groups, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")

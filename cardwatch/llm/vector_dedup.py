@@ -10,9 +10,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm.links import components, join_groups, whole_cells
+from cardwatch.llm.links import join_groups, whole_cells
 from cardwatch.llm.storage import materialize, read, written
 from cardwatch.llm.vectors import hashed_sample, matrix, usable
+from cardwatch.operators.components import connected_components
 
 #: Vectors that the cell centres are fitted on, at most.
 SAMPLE = 32_768
@@ -129,7 +130,7 @@ def near_duplicates(
         dealt.repartition("cell").sortWithinPartitions("cell").mapInPandas(compare, "id long, links long, low long")
     )
     linked = found.groupBy("id").agg((F.sum("links") - 1).alias("links")).withColumnRenamed("id", "of")
-    groups = components(found.where("low != id").select(F.col("id").alias("a"), F.col("low").alias("b")))
+    groups = connected_components(found.where("low != id"), "id", "low")
     classes = (
         classes.select("mark0", "mark1", F.col("id").alias("class"))
         .join(linked, F.col("class") == F.col("of"), "left")

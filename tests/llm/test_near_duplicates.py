@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 
-from cardwatch.llm import links, pivot_search, simhash, vector_dedup
+from cardwatch.llm import pivot_search, simhash, vector_dedup
+from cardwatch.operators import components
 
 TEXTS = "doc_id long, text string, fingerprint string"
 VECTORS = "vec_id long, embedding array<float>, cell string"
@@ -78,8 +81,21 @@ def test_no_rows(spark):
 def test_components_of_a_long_chain_and_a_star(spark):
     chain = [(i, i + 1) for i in range(100, 160)]
     star = [(5, i) for i in range(200, 240)] + [(7, 7), (239, 5)]
-    found = {r.id: r.component for r in links.components(spark.createDataFrame(chain + star, "a long, b long")).collect()}
-    assert found == {i: 100 for i in range(101, 161)} | {i: 5 for i in range(200, 240)}
+    links = spark.createDataFrame(chain + star, "a long, b long")
+    found = sorted(map(tuple, components.connected_components(links, "a", "b").collect()))
+    assert found == [(5, 5)] + [(i, 100) for i in range(100, 161)] + [(i, 5) for i in range(200, 240)]
+
+
+def test_links_of_one_large_group_are_spread_over_tasks(spark, monkeypatch):
+    salted = Mock(wraps=components.salted_join)
+    monkeypatch.setattr(components, "salted_join", salted)
+    texts = spark.range(60).selectExpr("id AS doc_id", "concat('one two three four ', repeat('same words here ', 40), id) AS text")
+    assert {r.component_id for r in simhash.near_duplicates(texts).collect()} == {0}
+    assert salted.called
+    salted.reset_mock()
+    vectors = spark.range(60).selectExpr("id AS vec_id", "array(1D, id / 1000) AS embedding")
+    assert {r.component_id for r in vector_dedup.near_duplicates(vectors).collect()} == {0}
+    assert salted.called
 
 
 def some_vectors():
@@ -141,5 +157,5 @@ def test_search_equals_brute_force_with_ties(spark, monkeypatch):
 
 def test_components_of_a_long_chain(spark):
     chain = spark.range(600).selectExpr("(id * 7) % 601 AS a", "((id + 1) * 7) % 601 AS b")
-    got = {r.id: r.component for r in links.components(chain).collect()}
-    assert got == dict.fromkeys(range(1, 601), 0)
+    got = sorted(map(tuple, components.connected_components(chain, "a", "b").collect()))
+    assert got == [(i, 0) for i in range(601)]
