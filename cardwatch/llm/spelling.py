@@ -1,7 +1,7 @@
 """Grouping spelling variants by walking a trie of all words as joins.
 
-The trie is a table of edges (node, letter), where a node is the text read so
-far. A state is a word with one edit made, the node it has reached and the
+The trie is a table of edges, each named by the text read so far with the
+letter it adds. A state is a word with one edit made, the node it has reached and the
 letters it still has to match. Each level joins the states with the edges and
 takes every state one letter further; those that reach the end of a word are
 its neighbours.
@@ -18,7 +18,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.llm.storage import written
@@ -27,8 +27,8 @@ LETTERS = "A-Za-zÀ-ÿ"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Words of at least so many letters are compared by `long_neighbours`, so the trie has few levels.
 LONG = 64
-#: Sorts before all letters and ends each word in the trie.
-END = "."
+#: The two roots of the trie, and the end of each word in it, which sorts before all letters.
+FORWARDS, BACKWARDS, END = ">", "<", "."
 
 
 def word_counts(docs: DataFrame, text: str, min_letters: int, min_count: int) -> DataFrame:
@@ -41,58 +41,52 @@ def word_counts(docs: DataFrame, text: str, min_letters: int, min_count: int) ->
 
 
 def both_ways(words: DataFrame) -> DataFrame:
-    """Each word forwards and backwards as `path`, with the place `half` from which edits are tried."""
+    """Each word forwards and backwards as `path`, between a mark of the direction and END.
+
+    Edits are tried from the place `half` to the place `last`, counted from 0.
+    """
     size = F.length("word")
-    half = F.floor(size / 2).cast("int")
+    half = F.floor(size / 2)
     ways = F.array(
-        F.struct(F.lit(False).alias("back"), F.concat("word", F.lit(END)).alias("path"), half.alias("half")),
-        F.struct(F.lit(True).alias("back"), F.concat(F.reverse("word"), F.lit(END)).alias("path"), (size - half).alias("half")),
+        F.struct(F.concat(F.lit(FORWARDS), "word", F.lit(END)).alias("path"), (half + 1).cast("int").alias("half")),
+        F.struct(F.concat(F.lit(BACKWARDS), F.reverse("word"), F.lit(END)).alias("path"), (size - half + 1).cast("int").alias("half")),
     )
-    return words.select("word", F.inline(ways))
-
-
-def letter(at: Column, count: int = 1) -> Column:
-    return F.substring(F.col("path"), at + 1, F.lit(count))
+    return words.select("word", size.alias("last"), F.inline(ways))
 
 
 def trie_neighbours(words: DataFrame) -> DataFrame:
     """Pairs (word, near) that differ by one letter, each pair once or twice."""
     paths = both_ways(words)
     start = lambda at: F.substring(F.col("path"), F.lit(1), at)
+    letter = lambda at: F.substring(F.col("path"), at + 1, F.lit(1))
     rest = lambda at: F.substring(F.col("path"), at + 1, F.lit(LONG + 1))
-    # Each edge also carries the letter that follows, since a replaced letter is looked up by the one behind it.
+    # An edge leads from a node to a longer one, so the nodes it leads to stand for all edges.
     edges = written(
-        paths.select("back", F.explode(F.transform(
-            F.sequence("half", F.length("word")),
-            lambda at: F.struct(start(at).alias("node"), letter(at).alias("letter"), letter(at + 1).alias("next")),
-        )).alias("edge")).select("back", "edge.*").distinct(),
+        paths.select(F.explode(F.transform(F.sequence("half", F.col("last") + 1), lambda at: start(at + 1))).alias("node")).distinct(),
         "trie-edges",
     )
-    steps = edges.select("back", "node", "letter").distinct()
+    # Letters by what stands around them: where a letter was replaced, the one behind it must follow.
+    between = paths.select(F.explode(F.transform(
+        F.sequence("half", "last"), lambda at: F.struct(F.concat(start(at), letter(at + 1)).alias("around"), letter(at).alias("letter"))
+    )).alias("edge")).select("edge.*").distinct()
 
-    tried = paths.select("word", "back", F.explode(F.transform(
-        F.sequence(F.col("half"), F.length("word") - 1),
+    tried = paths.select("word", F.explode(F.transform(
+        F.sequence("half", "last"),
         lambda at: F.struct(start(at).alias("node"), letter(at).alias("old"), letter(at + 1).alias("next"), rest(at + 2).alias("rest")),
-    )).alias("edit")).select("word", "back", "edit.*")
+    )).alias("edit")).select("word", "edit.*", F.concat("edit.node", "edit.next").alias("around"))
     # Replacing by a greater letter finds each such pair from one side, and leaving a letter out finds the rest.
-    replaced = tried.join(edges, ["back", "node", "next"]).where("letter > old").select(
-        "word", "back", F.concat("node", "letter", "next").alias("node"), "rest"
-    )
-    removed = tried.where("old != next").join(steps.withColumnRenamed("letter", "next"), ["back", "node", "next"]).select(
-        "word", "back", F.concat("node", "next").alias("node"), "rest"
-    )
-    states, found = written(replaced.union(removed), "trie-states"), []
+    replaced = tried.join(between, "around").where("letter > old").select("word", F.concat("node", "letter", "next").alias("node"), "rest")
+    removed = tried.where("old != next").select("word", F.col("around").alias("node"), "rest").join(edges, "node", "left_semi")
+    states, found = written(replaced.union(removed.select("word", "node", "rest")), "trie-states"), []
     while not states.isEmpty():
         found.append(states.where("rest = ''").drop("rest"))
-        moving = states.where("rest != ''").withColumn("letter", F.substring("rest", 1, 1))
-        states = written(
-            moving.join(steps, ["back", "node", "letter"])
-            .select("word", "back", F.concat("node", "letter").alias("node"), F.expr("substring(rest, 2)").alias("rest")),
-            "trie-states",
+        further = states.where("rest != ''").select(
+            "word", F.concat("node", F.substring("rest", 1, 1)).alias("node"), F.expr("substring(rest, 2)").alias("rest")
         )
-    near = F.expr("substring(node, 1, length(node) - 1)")
+        states = written(further.join(edges, "node", "left_semi").select("word", "node", "rest"), "trie-states")
+    near = F.expr("substring(node, 2, length(node) - 2)")
     ended = reduce(DataFrame.union, found, states.drop("rest"))
-    return ended.select("word", F.when(F.col("back"), F.reverse(near)).otherwise(near).alias("near"))
+    return ended.select("word", F.when(F.col("node").startswith(BACKWARDS), F.reverse(near)).otherwise(near).alias("near"))
 
 
 def long_neighbours(words: DataFrame) -> DataFrame:
