@@ -54,44 +54,44 @@ def _is_finite(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 
 
-_CORRUPT = "_corrupt_record"
-_PARSE_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}
+_SEAL = "_seal"
+_PARSE_OPTIONS = {"allowSingleQuotes": "false"}
 
 
-def only_object(text: Column, names: Sequence[str]) -> Column:
-    """The named fields, as text, of a text that is exactly one JSON object; else null."""
-    wrapped = F.concat(F.lit('{"only":['), text, F.lit('],"end":1}'))
-    fields = ", ".join(f"{name}: string" for name in names)
-    parsed = F.from_json(wrapped, f"only array<struct<{fields}>>, end int", {"allowSingleQuotes": "false"})
-    return F.when((F.size(parsed["only"]) == 1) & parsed["end"].isNotNull(), F.get(parsed["only"], F.lit(0)))
+def _sealed(text: Column, fields: T.StructType) -> Column:
+    """The text parsed as a list with a seal behind it: see `_is_sole_object`."""
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), F.md5(text), F.lit('"}]'))
+    return F.from_json(sealed, T.ArrayType(T.StructType([*fields.fields, T.StructField(_SEAL, T.StringType())])), _PARSE_OPTIONS)
+
 
+def _is_sole_object(parsed: Column, text: Column) -> Column:
+    """True if the sealed text is exactly one JSON object.
 
-_WRAPPED = T.StructType([
-    T.StructField("only", T.ArrayType(TRANSACTION_BODY)),
-    T.StructField("end", T.IntegerType()),
-    T.StructField(_CORRUPT, T.StringType()),
-])
+    The parser ignores what follows a JSON value, so the text is parsed as the
+    first element of a list whose second one holds a digest of the text. Text
+    that ends the object or the list early cannot name its own digest.
+    """
+    whole = (F.size(parsed) == 2) & F.get(parsed, F.lit(0)).isNotNull() & (F.get(parsed, F.lit(1))[_SEAL] == F.md5(text))
+    return F.coalesce(whole, F.lit(False))
+
+
+def only_object(text: Column, names: Sequence[str]) -> Column:
+    """The named fields, as text, of a text that is exactly one JSON object; else null."""
+    parsed = _sealed(text, T.StructType([T.StructField(name, T.StringType()) for name in names]))
+    return F.when(_is_sole_object(parsed, text), F.get(parsed, F.lit(0)))
 
 
 def parse_transaction_body(staged: DataFrame, raw: str = "raw_event") -> DataFrame:
     """Add `_body` (parsed fields), `_keys` and `_undecodable` to rows holding JSON text.
 
-    The parser ignores what follows a JSON value, so the text is parsed as the
-    only element of a list with a mark behind it: trailing text, a second
-    object or blank text then leave no single object before the mark.
-
     One JSON parse per row. The key list, which needs a second parse, is only
-    computed for the rare rows where the parser flagged a problem or a
-    required field came back null: otherwise every required key is known to
+    computed for the rare rows where a required field came back null: otherwise every required key is known to
     be present with a non-null value.
     """
-    wrapped = F.concat(F.lit('{"only":['), F.col(raw), F.lit('],"end":1}'))
-    parsed = staged.withColumn("_parsed", F.from_json(wrapped, _WRAPPED, _PARSE_OPTIONS))
-    only = F.col("_parsed.only")
-    body = F.get(only, F.lit(0))
-    whole = (F.size(only) == 1) & body.isNotNull() & F.col("_parsed.end").isNotNull()
-    undecodable = ~F.coalesce(whole, F.lit(False))
-    suspicious = F.col(f"_parsed.{_CORRUPT}").isNotNull()
+    parsed = staged.withColumn("_parsed", _sealed(F.col(raw), TRANSACTION_BODY))
+    body = F.get(F.col("_parsed"), F.lit(0))
+    undecodable = ~_is_sole_object(F.col("_parsed"), F.col(raw))
+    suspicious = F.lit(False)
     for k in SCORING_REQUIRED_KEYS:
         suspicious = suspicious | body[k].isNull()
     keys = F.when(suspicious & ~undecodable, json_keys(F.col(raw)))

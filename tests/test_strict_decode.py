@@ -20,6 +20,7 @@ TEXT = json.dumps(GOOD)
 
 @pytest.mark.parametrize("text", [
     f"{TEXT} xyz", TEXT * 2, f"{TEXT},{TEXT}", TEXT.replace('"', "'"), "", "  ", f'{TEXT},"x":1', "null", "5", f"[{TEXT}]", TEXT[:-1],
+    f'{TEXT}],"x":[1', f'{TEXT}],"end":2,"z":[', f"{TEXT}]", f'{TEXT}],{{"_seal":"x"}}', f'{TEXT},{{"_seal":"x"}}]', f"{TEXT},", f",{TEXT}",
 ])
 def test_not_one_object(spark, text):
     messages = envelopes(spark, [(0, 1, text.encode())])
