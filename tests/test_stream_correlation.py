@@ -7,7 +7,8 @@ from decimal import Decimal
 
 from cardwatch.plans.audit import CORRELATE_COLUMNS, correlated_alerts
 from cardwatch.schemas import ALERT_STORE, TXN_STORE
-from cardwatch.streaming.correlate import close_open_submissions, current_verdicts, start_correlate_alerts
+from cardwatch.streaming import correlate
+from cardwatch.streaming.correlate import ALERT, close_open_submissions, current_verdicts, start_correlate_alerts
 
 DAY = datetime(2026, 3, 2, 12)
 FORM = '{"source": "ui"}'  # made-up message body
@@ -44,3 +45,15 @@ def test_late_rows_and_restart_equal_batch(spark, workdir):
     txn = spark.read.parquet(f"{workdir}/txn").dropDuplicates(["event_id"])
     want = correlated_alerts(txn, spark.read.parquet(f"{workdir}/alerts")).select(*CORRELATE_COLUMNS)
     assert sorted(current_verdicts(spark, state).collect()) == sorted(want.collect())
+
+
+def test_batches_read_only_days_near_their_rows(spark, workdir):
+    days = [DAY.date() + timedelta(days=i) for i in range(3)]
+    alerts = spark.createDataFrame([(f"t{i}", "a", "INFO", "LOG_ONLY", DAY + timedelta(days=i)) for i in range(3)], ALERT)
+    correlate._write(alerts, workdir, "alerts", 0)
+    assert correlate._days(alerts.limit(1), "alerts", -1, 1) == {days[0] + timedelta(days=i) for i in (-1, 0, 1)}
+    near = correlate._table(spark, workdir, "alerts", 1, days[1:])
+    assert {r.tid for r in near.collect()} == {"t1", "t2"} and len(near.inputFiles()) <= 3
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(batch" in plan and "day#" in plan.split("PartitionFilters")[1].split("PushedFilters")[0]
+    assert correlate._table(spark, workdir, "alerts", 1, set()).count() == 0
