@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cardwatch.schemas import TABLE_SCHEMAS
-from cardwatch.session import scratch_path
+from cardwatch.session import scratch_path, written
 
 
 def table_path(folder: str, name: str) -> str:
@@ -47,13 +47,33 @@ def read_if_written(spark: SparkSession, path: str, schema: StructType) -> DataF
         return spark.createDataFrame([], schema)
 
 
+def stored_among(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored keys that also occur in `rows`, a written table.
+
+    The planner knows how large a written table is. If its keys are few they
+    are sent to the stored rows, which are then scanned but not shuffled.
+    """
+    return stored.select(*keys).join(rows.select(*keys), list(keys), "left_semi")
+
+
+def rows_not_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys the stored rows lack, whatever the size of the store.
+
+    Rows with a null key are never stored. The rows are written once, so they
+    are not computed again for the second comparison.
+    """
+    rows = written(rows, "candidates")
+    known = written(stored_among(rows, stored, keys), "known-keys")
+    return rows.join(known, list(keys), "left_anti")
+
+
 def record_once(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Append the rows whose `keys` the dataset at `path` lacks, each key once.
 
     The keys must not be null. Recording the same rows again adds nothing.
     """
-    known = read_if_written(rows.sparkSession, path, rows.schema).select(*keys)
-    rows.dropDuplicates(list(keys)).join(known, list(keys), "left_anti").write.mode("append").parquet(path)
+    known = read_if_written(rows.sparkSession, path, rows.schema)
+    rows_not_stored(rows.dropDuplicates(list(keys)), known, keys).write.mode("append").parquet(path)
 
 
 @dataclass(frozen=True)

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from cardwatch.operators.scoring import home_devices
 from cardwatch.operators.skew import skew_safe_join
+from cardwatch.session import written
 from cardwatch.sources.tables import read_if_written, record_once
 
 HOME_TABLE_SCHEMA = T.StructType(
@@ -33,9 +34,13 @@ def attach_from_home_table(valid_batch: DataFrame, homes_path: str) -> DataFrame
 
     Cards the table lacks take the device of their first row in the batch
     (arrival order) and are appended, so replaying a batch finds the same
-    devices. Only the batch's cards are joined to the rows.
+    devices. The table is scanned once for the batch's cards, and only those
+    are joined to the rows.
     """
-    save_home_devices(home_devices(valid_batch), homes_path)
-    cards = valid_batch.select("card_id").distinct()
-    homes = read_if_written(valid_batch.sparkSession, homes_path, HOME_TABLE_SCHEMA).join(cards, "card_id", "left_semi")
-    return skew_safe_join(valid_batch, homes, "card_id", row_id=("partition", "offset"))
+    spark = valid_batch.sparkSession
+    cards = written(home_devices(valid_batch).select("card_id", "home_device_id"), "batch-cards")
+    stored = read_if_written(spark, homes_path, HOME_TABLE_SCHEMA)
+    known = written(stored.join(cards.select("card_id"), "card_id", "left_semi"), "known-cards")
+    new = cards.join(known, "card_id", "left_anti")
+    new.write.mode("append").parquet(homes_path)
+    return skew_safe_join(valid_batch, known.unionByName(new), "card_id", row_id=("partition", "offset"))
