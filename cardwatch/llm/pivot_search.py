@@ -25,6 +25,7 @@ PIVOTS = 24
 CANDIDATES, QUERIES = 16_384, 2048
 #: Candidates that are scored before the first look at the bounds; each next step has four times as many.
 STEP = 512
+LONG_MAX = 2**63 - 1
 
 
 def spread_pivots(rows: np.ndarray, count: int) -> np.ndarray:
@@ -70,12 +71,13 @@ def search(
 def top_k(vectors: DataFrame, vec_id: str, vector: str, is_query: str, k: int) -> DataFrame:
     """Return query_id, rank, vec_id and score of the `k` best rows for each query.
 
-    `vector` holds whole numbers, and the score is their exact inner product.
+    `vector` holds whole numbers that a double holds exactly, and the score is their exact inner product.
     `is_query` is a SQL condition on `vectors`; every row is a candidate for
     every query but itself. Ties go to the smaller id, and a query with fewer
     than `k` candidates gets all. Vectors that are null or hold a null take no
     part; shorter vectors count as ending in zeros. Rows that repeat an id are
-    candidates each. Other columns are ignored.
+    candidates each. Components beyond 2^62 count as that, and scores beyond the
+    largest long as that. Other columns are ignored.
     """
     rows = vectors.select(
         vectors[vec_id].cast("long").alias("id"), vectors[vector].cast("array<double>").alias("v"),
@@ -85,10 +87,9 @@ def top_k(vectors: DataFrame, vec_id: str, vector: str, is_query: str, k: int) -
         F.count("*"), F.count_if("query"), F.max(F.size("v")), F.max(F.array_max(F.transform("v", F.abs)))
     ).first()
     width = max(1, width or 0)
-    if width * (largest or 0) ** 2 >= 2**53:
-        raise ValueError("components are too large for exact inner products in double precision")
-    # The smaller type takes half the time where it is exact as well.
-    exact = np.float32 if width * (largest or 0) ** 2 < 2**24 else np.float64
+    # The smallest type in which the scores are exact; Python's own integers have no end.
+    kinds = {2**24: np.float32, 2**53: np.float64, 2**63: np.int64}
+    exact = next((kind for end, kind in kinds.items() if width * (largest or 0) ** 2 < end), object)
     sample = matrix(hashed_sample(rows.select("id", "v"), "id", 40 * PIVOTS)["v"], width)
     pivots = spread_pivots(sample, PIVOTS) if total else np.zeros((1, width))
 
@@ -109,13 +110,14 @@ def top_k(vectors: DataFrame, vec_id: str, vector: str, is_query: str, k: int) -
     def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in whole_cells(frames, "cell", rows=1):
             for _, cell in frame.groupby("cell", sort=False):
-                v, apart = matrix(cell["v"], width).astype(exact), np.array(cell["pivots"].tolist())
+                v, apart = matrix(cell["v"], width), np.array(cell["pivots"].tolist())
+                v = (np.clip(v, -(2.0**62), 2.0**62).astype(np.int64) if exact is object else v).astype(exact)
                 ids, asks = cell["id"].to_numpy(), cell["query"].to_numpy()
                 row_v, row_apart, row_ids = v[~asks], np.ascontiguousarray(apart[~asks].T), ids[~asks]
                 squares = (row_v.astype(np.float64) ** 2).sum(axis=1)
                 for q in np.flatnonzero(asks):
                     found, score = search(v[q], apart[q], ids[q], row_v, row_apart, squares, row_ids, k)
-                    yield pd.DataFrame({"query_id": ids[q], "vec_id": found, "score": score.astype(np.int64)})
+                    yield pd.DataFrame({"query_id": ids[q], "vec_id": found, "score": np.clip(score, -LONG_MAX, LONG_MAX).astype(np.int64)})
 
     found = (
         asked.select(columns).union(offered.select(columns))

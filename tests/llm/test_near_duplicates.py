@@ -155,6 +155,19 @@ def test_search_equals_brute_force_with_ties(spark, monkeypatch):
     assert pivot_search.top_k(few, "vec_id", "v", "vec_id = 0", 5).count() == 2
 
 
+@pytest.mark.parametrize("outlier", [2**13, 256 * 10**6, 2**55])
+def test_top_k_is_exact_with_one_large_component(spark, outlier):
+    rng = np.random.default_rng(8)
+    rows = [(i, [int(x) for x in rng.integers(-200, 200, 4)]) for i in range(60)] + [(60, [outlier, -3, 1, 7]), (61, [-outlier + 8, 5, 0, 0])]
+    found = pivot_search.top_k(spark.createDataFrame(rows, "vec_id long, v array<long>"), "vec_id", "v", "vec_id % 10 = 0", 5).collect()
+    clipped = lambda x: max(min(x, 2**63 - 1), 1 - 2**63)
+    want = []
+    for i, v in rows[::10]:
+        best = sorted((-sum(a * b for a, b in zip(v, w)), j) for j, w in rows if j != i)[:5]
+        want += [(i, rank, j, clipped(-score)) for rank, (score, j) in enumerate(best, 1)]
+    assert sorted(map(tuple, found)) == want
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.range(600).selectExpr("(id * 7) % 601 AS a", "((id + 1) * 7) % 601 AS b")
     got = sorted(map(tuple, components.connected_components(chain, "a", "b").collect()))
