@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from cardwatch.plans import audit, reports
+from cardwatch.plans import audit, context, reports
 
 TABLES = ("txn_store", "risk_store", "alert_store", "cards", "alert_policy")
 
@@ -33,6 +33,7 @@ CASES = [
     (audit.hourly_alert_volume, audit.HOURLY_ALERT_VOLUME_SQL, False),
     (audit.correlate_alerts, audit.CORRELATE_ALERTS_SQL, False),
     (audit.card_product_risk, audit.CARD_PRODUCT_RISK_SQL, False),
+    (context.block_context, context.BLOCK_CONTEXT_SQL, False),
     (audit.score_drift, audit.SCORE_DRIFT_SQL, False),
 ]
 
