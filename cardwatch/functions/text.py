@@ -44,3 +44,12 @@ def iso_timestamp(text: Column) -> Column:
     zoned = F.when(F.length(time_and_zone) > 0, text).otherwise(F.concat(text, F.lit("Z")))
     parsed = F.try_to_timestamp(F.regexp_replace(zoned, " ", "T"))
     return F.when(valid, parsed)
+
+
+def two_places(number: Column) -> Column:
+    """A number, or the text of one, rounded once to 2 places, halves away from zero; null from 10^14 on.
+
+    Only the third place decides, so further digits of a text are cut off, which no cast may round first.
+    """
+    cut = F.regexp_replace(number.cast("string"), r"^([+-]?[0-9]*\.[0-9]{3})[0-9]+$", "$1")
+    return F.round(cut.try_cast("decimal(38,24)"), 2)

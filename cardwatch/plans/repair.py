@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.config import DEFAULT_POLICY, DEFAULT_RULES, AlertPolicy, RuleSet
-from cardwatch.functions.text import iso_timestamp
+from cardwatch.functions.text import iso_timestamp, two_places
 from cardwatch.operators.alerts import build_alerts, filter_known_labels
 from cardwatch.operators.decode import only_object
 from cardwatch.operators.loading import ALERT_STORE_COLUMNS, RISK_STORE_COLUMNS, alert_store_rows, risk_store_rows
@@ -67,7 +67,7 @@ def _identifier(stored: Column, field: Column) -> Column:
 
 
 def _number(stored: Column, field: Column) -> Column:
-    value = F.round(field.try_cast("decimal(38,10)"), 2)
+    value = two_places(field)
     return (field.isNotNull() & value.isNull()) | ~F.round(stored, 2).eqNullSafe(value)
 
 

@@ -285,9 +285,13 @@ def device_rings(spark: SparkSession, folder: str, min_events: int = 2) -> DataF
 
 
 def approx_devices_per_card(spark: SparkSession, folder: str, log_size: int = 12) -> DataFrame:
-    """Per card, an estimate of its distinct non-null devices by a sketch that starts small."""
+    """Per card, an estimate of its distinct non-null devices by a sketch that starts small.
+
+    The sketch skips empty texts, so each id gets a letter in front.
+    """
+    device = F.concat(F.lit("d"), "device_id")
     return valid_messages(spark, folder).groupBy("card_id").agg(
-        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("device_id", log_size)), F.lit(0)).alias("approx_devices")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(device, log_size)), F.lit(0)).alias("approx_devices")
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardwatch.plans import topic_reports
 from cardwatch.plans.topic_reports import BROKER_TIME, valid_messages
 from cardwatch.functions.timeutil import utc_date
+from tests.conftest import body, envelopes
 
 
 def test_devices_per_card(spark, sf_mid):
@@ -20,6 +21,15 @@ def test_devices_per_card(spark, sf_mid):
     assert all((approx[c] == 0) == (n == 0) for c, n in exact.items())
 
 
+def test_empty_device_id_counts(spark, workdir):
+    fields = {"timestamp": "2026-03-02T10:00:00Z", "transaction_type": "online_purchase", "merchant_category": "x", "amount": 1.0, "country": "US"}
+    rows = [(0, i, body(event_id=f"0b9f4c1e-1111-4222-8333-44445555666{i}", card_id=card, device_id=device, **fields))  # made-up messages
+            for i, (card, device) in enumerate([("a", ""), ("b", None), ("c", ""), ("c", "d")])]
+    envelopes(spark, rows).write.parquet(f"{workdir}/txn_topic.parquet")
+    found = {r.card_id: r.approx_devices for r in topic_reports.approx_devices_per_card(spark, workdir).collect()}
+    assert found == {"a": 1, "b": 0, "c": 2}
+
+
 def test_daily_active_cards(spark, sf_mid):
     rows = valid_messages(spark, sf_mid).withColumn("day", utc_date(F.col(BROKER_TIME)))
     exact = {r["day"]: r["n"] for r in rows.groupBy("day").agg(F.count_distinct("card_id").alias("n")).collect()}

@@ -41,3 +41,13 @@ def test_line_break_after_id_or_timestamp(spark):
     messages = envelopes(spark, [(0, 1, json.dumps(body).encode())])
     assert decode_transactions(messages).first().timestamp is None
     assert "event_id_not_uuid" in transaction_checks(messages).first().violations
+
+
+@pytest.mark.parametrize("amount, stored", [
+    ("1.00499999999999", "1.00"), ("1.005", "1.01"), ("-1.005", "-1.01"), ('"0.00499999999999999999999999999999"', "0.00"), ("1e3", "1000.00"),
+    ("9999999999.994", "9999999999.99"), ("9999999999.995", None), ("1e30", None), ("1e-9", "0.00"),
+])
+def test_amounts_are_rounded_once(spark, amount, stored):
+    row = transaction_checks(envelopes(spark, [(0, 1, TEXT.replace("12.5", amount).encode())])).first()
+    assert (None if row.amount is None else f"{row.amount:.2f}") == stored
+    assert row.violations == ([] if stored else ["amount_out_of_range"])
