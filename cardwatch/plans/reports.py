@@ -8,7 +8,7 @@ reach the Parquet scan, so a cluster reads only the row groups it needs.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from cardwatch.config import STORE_TABLE_NAMES
 from cardwatch.functions.text import iso_timestamp
-from cardwatch.sources.tables import read_table
+from cardwatch.session import written
+from cardwatch.sources.tables import Stores, read_table
 
 AUDIT_COLUMNS = ("event_id", "card_id", "amount", "country", "risk_score", "risk_label", "severity", "action")
 
@@ -62,10 +63,19 @@ def audit_rows(txn: DataFrame, risk: DataFrame, alerts: DataFrame) -> DataFrame:
     Both joins share the key, so the first join's output partitioning feeds
     the second without another shuffle of the joined rows.
     """
-    t = txn.select("event_id", "card_id", "amount", "country", "transaction_timestamp")
-    r = risk.select(F.col("transaction_event_id").alias("event_id"), "risk_score", "risk_label")
-    a = alerts.select(F.col("transaction_event_id").alias("event_id"), "severity", "action")
-    return t.join(r, on="event_id", how="inner").join(a, on="event_id", how="inner")
+    return _with_alerts(_with_risk(_audited(txn), risk), alerts)
+
+
+def _audited(txn: DataFrame) -> DataFrame:
+    return txn.select("event_id", "card_id", "amount", "country", "transaction_timestamp")
+
+
+def _with_risk(rows: DataFrame, risk: DataFrame) -> DataFrame:
+    return rows.join(risk.select(F.col("transaction_event_id").alias("event_id"), "risk_score", "risk_label"), "event_id")
+
+
+def _with_alerts(rows: DataFrame, alerts: DataFrame) -> DataFrame:
+    return rows.join(alerts.select(F.col("transaction_event_id").alias("event_id"), "severity", "action"), "event_id")
 
 
 def audit_trail(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,15 +84,37 @@ def audit_trail(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recent_audit_trail(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
-    """The n audit rows with the newest transaction time (top-k, no global sort)."""
-    rows = audit_rows(*_stores(spark, folder))
-    ordered = rows.orderBy(
+    """The n audit rows with the newest transaction time.
+
+    The newest transactions are taken first, with all others of the same time,
+    and only they are joined. If they give fewer than n rows, more are taken;
+    if thousands of times n do not suffice, all are.
+    """
+    stores = _stores(spark, folder)
+    rows = next((found for found in _newest_audit_rows(*stores, n) if found.count() >= n), None)
+    ordered = (audit_rows(*stores) if rows is None else rows).orderBy(
         F.col("transaction_timestamp").desc(),
         *[F.col(c).asc_nulls_first() for c in ("event_id", "risk_score", "risk_label", "severity", "action")],
     )
     return ordered.limit(n).select(*AUDIT_COLUMNS)
 
 
+def _newest_audit_rows(txn: DataFrame, risk: DataFrame, alerts: DataFrame, n: int) -> Iterator[DataFrame]:
+    """The audit rows of ever more of the newest transactions, while older ones remain.
+
+    The transactions taken and their risk rows are written tables, whose size
+    the planner knows: while they are few, the stores are scanned, not shuffled.
+    """
+    for reach in (16 * n, 256 * n, 4096 * n):
+        newest = txn.select("transaction_timestamp").orderBy(F.col("transaction_timestamp").desc()).limit(reach)
+        taken, oldest = newest.agg(F.count(F.lit(1)), F.unix_micros(F.min("transaction_timestamp"))).first()
+        if taken < reach or oldest is None:
+            return
+        picked = txn.where(F.col("transaction_timestamp") >= F.timestamp_micros(F.lit(oldest)))
+        scored = written(_with_risk(written(_audited(picked), "newest-transactions"), risk), "newest-scored")
+        yield written(_with_alerts(scored, alerts), "newest-audit-rows")
+
+
 def _match_set(df: DataFrame, column: str, values, value_column: str) -> DataFrame:
     """Rows whose `column` is in `values`.
 
@@ -129,19 +161,16 @@ def _instant(value) -> Column:
     return iso_timestamp(F.lit(str(value)))
 
 
-def transactions_between(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+def transactions_between(spark: SparkSession, folder: str, start=None, end=None, additions: str | None = None) -> DataFrame:
     """Stored transactions with start <= transaction_timestamp < end.
 
     Bounds are UTC instants (datetime or ISO-8601 text with offset); a
-    missing bound is open. The range filter reaches the Parquet scan.
+    missing bound is open. Rows that loads wrote to `additions` count too. The
+    range filter reaches the Parquet scan, and loaded files of other days are
+    not opened.
     """
-    txn = read_table(spark, folder, "txn_store")
-    cond = F.lit(True)
-    if start is not None:
-        cond = cond & (F.col("transaction_timestamp") >= _instant(start))
-    if end is not None:
-        cond = cond & (F.col("transaction_timestamp") < _instant(end))
-    return txn.where(cond)
+    bounds = (None if bound is None else _instant(bound) for bound in (start, end))
+    return Stores(folder, additions).read_range(spark, "txn_store", *bounds)
 
 
 def risk_for_transactions(
