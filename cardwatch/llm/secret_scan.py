@@ -7,6 +7,7 @@ exclusive.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,29 @@ SEPARATORS = "/_=-"
 SPANS = "array<struct<start:int,stop:int,value:string>>"
 
 
+def running(items: Column, start: Column, step: Callable[[Column, Column], Column], block: int = 256) -> Column:
+    """The state after each item, where `step` makes the next state from the last one and an item.
+
+    Adding to an array copies it. States are therefore gathered in blocks, and
+    the blocks in turn, so that the work stays in proportion to the items.
+    """
+    def add(states: Column, item: Column) -> Column:
+        return F.concat(states, F.array(step(F.element_at(states, -1), item)))
+
+    def add_block(blocks: Column, part: Column) -> Column:
+        last = F.element_at(F.element_at(blocks, -1), -1)
+        return F.concat(blocks, F.array(F.aggregate(part, F.array(last), add)))
+
+    # As the value of a lambda the items are computed once, not for every block.
+    parts = F.flatten(F.transform(F.array(items), lambda whole: F.transform(
+        F.sequence(F.lit(0), F.floor(F.size(whole) / block).cast("int")), lambda i: F.slice(whole, i * block + 1, block)
+    )))
+    # Each block begins with the last state of the one before.
+    return F.aggregate(
+        parts, F.array(F.array(start)), add_block, lambda blocks: F.flatten(F.transform(blocks, lambda b: F.slice(b, 2, block)))
+    )
+
+
 def matches(text: Column, pattern: str, group: int = 0) -> Column:
     """Start, stop and `group` of each leftmost non-overlapping match of `pattern`."""
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -41,16 +65,12 @@ def matches(text: Column, pattern: str, group: int = 0) -> Column:
         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"),
     )
 
-    def step(done: Column, part: Column) -> Column:
-        start = done["at"] + F.length(part["gap"])
-        stop = start + F.length(part["whole"])
-        span = F.struct(start.alias("start"), stop.alias("stop"), part["value"].alias("value"))
-        return F.struct(stop.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+    def step(last: Column, part: Column) -> Column:
+        start = last["stop"] + F.length(part["gap"])
+        return F.struct(start.alias("start"), (start + F.length(part["whole"])).alias("stop"), part["value"].alias("value"))
 
-    found = F.aggregate(
-        F.filter(parts, lambda part: part["whole"].isNotNull()),
-        F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans")), step, lambda done: done["spans"],
-    )
+    first = F.struct(F.lit(0).alias("start"), F.lit(0).alias("stop"), F.lit("").alias("value"))
+    found = running(F.filter(parts, lambda part: part["whole"].isNotNull()), first, step)
     return F.when(text.rlike(pattern), found).otherwise(F.array().cast(SPANS))
 
 
@@ -130,10 +150,17 @@ def find_secrets(docs: DataFrame, text: str = "text", to: str = "secrets", allow
     ])
 
     def join(both: Column) -> Column:
-        new = F.filter(both["random"], lambda r: ~F.exists(
-            both["fixed"], lambda f: (f["start"] <= r["start"]) & (f["stop"] >= r["stop"])
-        ))
-        return F.array_sort(F.concat(both["fixed"], new))
+        # In order of their starts, a random string lies within a fixed one if any fixed one so far reaches its end.
+        def reach(last: Column, span: Column) -> Column:
+            return F.struct(F.when(span["rank"] < len(PATTERNS), F.greatest(last["reach"], span["stop"])).otherwise(last["reach"]).alias("reach"), span.alias("span"))
+
+        ordered = F.array_sort(F.concat(both["fixed"], both["random"]))
+        none = F.struct(F.lit(0).alias("start"), F.lit(0).alias("rank"), F.lit("").alias("kind"), F.lit(0).alias("stop"))
+        kept = F.filter(
+            running(ordered, F.struct(F.lit(0).alias("reach"), none.alias("span")), reach),
+            lambda s: (s["span"]["rank"] < len(PATTERNS)) | (s["reach"] < s["span"]["stop"]),
+        )
+        return F.transform(kept, lambda s: s["span"])
 
     # Within a lambda the two arrays are values; outside one, each use would scan the text again.
     joined = F.transform(F.array(F.struct(fixed.alias("fixed"), random.alias("random"))), join)
@@ -147,17 +174,16 @@ def redact(docs: DataFrame, text: str = "text", mask: str = "[secret]") -> DataF
     """
     found = find_secrets(docs.select(F.struct("*").alias("row"), docs[text].alias("text")), "text", "secrets")
 
-    def cut(done: Column, span: Column) -> Column:
-        gap = span["start"] - done["at"]
-        text_before = F.substring(F.col("text"), done["at"] + 1, F.greatest(gap, F.lit(0)))
+    def cut(last: Column, span: Column) -> Column:
+        gap = span["start"] - last["at"]
+        text_before = F.substring(F.col("text"), last["at"] + 1, F.greatest(gap, F.lit(0)))
         piece = F.when(gap >= 0, F.concat(text_before, F.lit(mask))).otherwise(F.lit(""))
-        return F.struct(
-            F.greatest(done["at"], span["stop"]).alias("at"), F.concat(done["text"], piece).alias("text")
-        )
+        return F.struct(F.greatest(last["at"], span["stop"]).alias("at"), piece.alias("piece"))
 
-    clean = F.aggregate(
-        "secrets", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), cut,
-        lambda done: F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, F.length("text"))),
+    end = F.array_max(F.transform("secrets", lambda s: s["stop"]))
+    pieces = running(F.col("secrets"), F.struct(F.lit(0).alias("at"), F.lit("").alias("piece")), cut)
+    clean = F.concat(
+        F.array_join(F.transform(pieces, lambda p: p["piece"]), ""), F.substring(F.col("text"), end + 1, F.length("text"))
     )
     clean = F.when(F.size("secrets") > 0, clean).otherwise(F.col("text"))
     return found.select(*[clean.alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns])
