@@ -197,7 +197,9 @@ def encode_giants(texts: DataFrame, proto: bytes, chunk: int) -> DataFrame:
             found = [pieces.trace(*row) for row in frame[["text", "start", "stop", "entry", "leave"]].itertuples(index=False, name=None)]
             yield pd.DataFrame({"digest": frame["digest"], "chunk": frame["chunk"], "ids": found})
 
-    chunks = materialize(texts.mapInPandas(cut, schema).repartition("digest", "chunk"))
+    # Adaptive execution would merge the few rows of a giant text into one task, but leaves a stated number of partitions.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = materialize(texts.mapInPandas(cut, schema).repartition(tasks, "digest", "chunk"))
     states = (
         chunks.mapInPandas(transfer, "digest string, chunk int, entries int, weights array<double>")
         .groupBy("digest").applyInPandas(combine, "digest string, chunk int, entry int, leave int")
