@@ -205,7 +205,7 @@ def encode_giants(texts: DataFrame, proto: bytes, chunk: int) -> DataFrame:
         .groupBy("digest").applyInPandas(combine, "digest string, chunk int, entry int, leave int")
     )
     return (
-        chunks.join(states, ["digest", "chunk"]).mapInPandas(trace, "digest string, chunk int, ids array<int>")
+        chunks.join(states, ["digest", "chunk"]).repartition(tasks, "digest", "chunk").mapInPandas(trace, "digest string, chunk int, ids array<int>")
         .groupBy("digest").agg(F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("chunk", "ids"))), lambda c: c["ids"])).alias("ids"))
     )
 
