@@ -18,7 +18,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.llm.storage import written
@@ -31,6 +31,16 @@ LONG = 64
 FORWARDS, BACKWARDS, END = ">", "<", "."
 
 
+def sorted_join(left: DataFrame, right: DataFrame, on: Column | str | list[str], how: str = "inner") -> DataFrame:
+    """Join two tables that both grow with the words, by sorting them.
+
+    The planner takes tables of edited words for smaller than they are, since
+    it does not see how many rows a word is spread over, and would send them
+    whole to every task.
+    """
+    return left.join(right.hint("merge"), on, how)
+
+
 def word_counts(docs: DataFrame, text: str, min_letters: int, min_count: int) -> DataFrame:
     """Words of the texts, a-z in lower case, and how often they occur."""
     found = F.regexp_extract_all(docs[text], F.lit(f"[{LETTERS}]{{{min_letters},}}"), F.lit(0))
@@ -75,15 +85,15 @@ def trie_neighbours(words: DataFrame) -> DataFrame:
         lambda at: F.struct(start(at).alias("node"), letter(at).alias("old"), letter(at + 1).alias("next"), rest(at + 2).alias("rest")),
     )).alias("edit")).select("word", "edit.*", F.concat("edit.node", "edit.next").alias("around"))
     # Replacing by a greater letter finds each such pair from one side, and leaving a letter out finds the rest.
-    replaced = tried.join(between, "around").where("letter > old").select("word", F.concat("node", "letter", "next").alias("node"), "rest")
-    removed = tried.where("old != next").select("word", F.col("around").alias("node"), "rest").join(edges, "node", "left_semi")
+    replaced = sorted_join(tried, between, "around").where("letter > old").select("word", F.concat("node", "letter", "next").alias("node"), "rest")
+    removed = sorted_join(tried.where("old != next").select("word", F.col("around").alias("node"), "rest"), edges, "node", "left_semi")
     states, found = written(replaced.union(removed.select("word", "node", "rest")), "trie-states"), []
     while not states.isEmpty():
         found.append(states.where("rest = ''").drop("rest"))
         further = states.where("rest != ''").select(
             "word", F.concat("node", F.substring("rest", 1, 1)).alias("node"), F.expr("substring(rest, 2)").alias("rest")
         )
-        states = written(further.join(edges, "node", "left_semi").select("word", "node", "rest"), "trie-states")
+        states = written(sorted_join(further, edges, "node", "left_semi").select("word", "node", "rest"), "trie-states")
     near = F.expr("substring(node, 2, length(node) - 2)")
     ended = reduce(DataFrame.union, found, states.drop("rest"))
     return ended.select("word", F.when(F.col("node").startswith(BACKWARDS), F.reverse(near)).otherwise(near).alias("near"))
@@ -112,14 +122,14 @@ def long_neighbours(words: DataFrame) -> DataFrame:
     replaced = gaps.select("at", "hash", F.col("mark").alias("other"))
     whole = hashes.where("at < 0").select("hash", F.col("mark").alias("other"))
     pairs = (
-        gaps.join(replaced, ["at", "hash"]).where("mark < other").select("mark", "other", "at", F.lit(True).alias("both"))
-        .union(gaps.join(whole, "hash").select("mark", "other", "at", F.lit(False)))
+        sorted_join(gaps, replaced, ["at", "hash"]).where("mark < other").select("mark", "other", "at", F.lit(True).alias("both"))
+        .union(sorted_join(gaps, whole, "hash").select("mark", "other", "at", F.lit(False)))
         .groupBy("mark", "other", "both").agg(F.min("at").alias("at"))
     )
     without = lambda text: F.concat(F.substring(text, F.lit(1), F.col("at")), F.substring(text, F.col("at") + 2, F.length(text)))
     near = marked.select(F.col("mark").alias("other"), F.col("word").alias("near"))
     return (
-        pairs.join(marked, "mark").join(near, "other")
+        sorted_join(sorted_join(pairs, marked, "mark"), near, "other")
         .where(without("word") == F.when(F.col("both"), without("near")).otherwise(F.col("near"))).select("word", "near")
     )
 
@@ -139,7 +149,7 @@ def roots(forms: DataFrame) -> DataFrame:
     found = written(forms.select("word", F.col("form").alias("root")), "roots")
     while True:
         onward = found.select(F.col("word").alias("at"), F.col("root").alias("next"))
-        moved = written(found.join(onward, F.col("root") == F.col("at"), "left").select("word", "root", "next"), "roots")
+        moved = written(sorted_join(found, onward, F.col("root") == F.col("at"), "left").select("word", "root", "next"), "roots")
         found = moved.select("word", F.coalesce("next", "root").alias("root"))
         if moved.where("next IS NOT NULL").isEmpty():
             return found
@@ -159,19 +169,19 @@ def spelling_variants(docs: DataFrame, text: str = "text", min_letters: int = 7,
     if factor < 2:
         raise ValueError("a form must be more frequent than its word")
     words = written(word_counts(docs, text, min_letters, min_count), "words")
-    near = neighbours(words.select("word")).join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
+    near = sorted_join(neighbours(words.select("word")), words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
     best = F.min(F.struct(-F.col("near_n"), F.col("near")))
     near = near.groupBy("word").agg(F.count("*").alias("n_near"), best.alias("best")).select(
         "word", "n_near", F.col("best.near").alias("form"), (-F.col("best.col1")).alias("form_n")
     )
     frequent = F.col("form_n") >= factor * F.col("n")
     table = written(
-        words.join(near, "word", "left").select(
+        sorted_join(words, near, "word", "left").select(
             "word", F.when(frequent, F.col("form")).alias("form"), "n",
             F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), F.when(frequent, F.col("form_n")).alias("form_n"),
         ),
         "word-forms",
     )
-    return table.join(roots(table.where("form IS NOT NULL")), "word", "left").select(
+    return sorted_join(table, roots(table.where("form IS NOT NULL")), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"
     )

@@ -50,6 +50,22 @@ def test_variants_equal_comparing_all_words(spark, long, monkeypatch):
     assert sorted(map(tuple, found.collect()), key=lambda r: r[0]) == plain_variants(texts, 3, 2, 3)
 
 
+def test_no_table_of_words_is_sent_whole_to_all_tasks(spark, monkeypatch):
+    plans = []
+
+    def written(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, name)
+
+    write = spelling.written
+    monkeypatch.setattr(spelling, "written", written)
+    words = spark.createDataFrame([(" ".join(some_words(3)),)], "text string")
+    found = spelling.spelling_variants(words, min_letters=3, factor=3)
+    plans.append(found._jdf.queryExecution().executedPlan().toString())
+    assert any("SortMergeJoin" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 def test_very_long_word(spark):
     word = "".join(random.Random(5).choices("abcdefg", k=300_000))
     texts = [(word,)] * 30 + [(word[:1000] + word[1001:],)] * 2
