@@ -139,6 +139,15 @@ def test_no_vector_link_is_lost_between_many_cells(spark, monkeypatch):
         assert [r.component_id for r in got] == groups(len(vectors), lambda a, b: near[a, b])
 
 
+def test_vectors_are_not_copied_to_each_cell_they_visit(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "CELL_ROWS", 10)
+    tables, materialize = [], vector_dedup.materialize
+    monkeypatch.setattr(vector_dedup, "materialize", lambda df: tables.append(materialize(df)) or tables[-1])
+    vectors = np.random.default_rng(4).normal(size=(300, 8)).tolist()
+    vector_dedup.near_duplicates(spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>"))
+    assert [table.count() for table in tables if "v" in table.columns] == [300, 300]
+
+
 def test_search_equals_brute_force_with_ties(spark, monkeypatch):
     monkeypatch.setattr(pivot_search, "CANDIDATES", 50)
     monkeypatch.setattr(pivot_search, "QUERIES", 7)
