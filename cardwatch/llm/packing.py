@@ -16,6 +16,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -37,16 +38,20 @@ GROUP = 4_000_000
 PART = 500
 #: Remembered words; beyond, those that were seen only once are forgotten.
 REMEMBERED = 500_000
+#: A letter or digit before a punctuation mark. The bar is left out, since special tokens such as <|endoftext|> hold it.
+WORD_END = r"([0-9A-Za-z])([!-/:-@\[-`{}~])"
 
 PIECES = "doc_id long, start long, length long, ids array<int>, doc_tokens long, sequence_id long, offset long"
 
 
 class WordIds:
-    """Token ids of whole texts, by a memory of the words between ASCII white space.
+    """Token ids of whole texts, by a memory of their words.
 
-    The tokenizer never joins characters across white space, so each distinct
-    word is tokenised once. `number` numbers the words; `first` and `size` hold
-    the place of each word's ids in `ids`, and `used` in how many parts it was seen.
+    The tokenizer never joins characters across white space, nor a letter or
+    digit to a mark after it, so texts are cut there and each distinct word is
+    tokenised once, whatever marks follow it. `number` numbers the words;
+    `first` and `size` hold the place of each word's ids in `ids`, and `used` in
+    how many parts it was seen.
     """
 
     def __init__(self, file: bytes):
@@ -84,12 +89,14 @@ class WordIds:
         """The ids of each text; none for a null."""
         if len(self.number) > REMEMBERED:
             self.forget()
-        split = pc.ascii_split_whitespace(texts.fill_null(""))
+        split = pc.ascii_split_whitespace(pc.replace_substring_regex(texts.fill_null(""), WORD_END, r"\1 \2"))
         coded = split.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        if new := [word for word in distinct if word not in self.number]:
-            self.learn(new)
-        numbers = np.fromiter(map(self.number.__getitem__, distinct), np.int64, len(distinct))
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        numbers = np.fromiter(map(self.number.get, distinct, repeat(-1)), np.int64, len(distinct))
+        new = np.flatnonzero(numbers < 0)
+        if len(new):
+            numbers[new] = len(self.number) + np.arange(len(new))
+            self.learn(distinct[new].tolist())
         self.used[numbers] += 1
         ids, begin = self.gather(numbers[coded.indices.to_numpy()])
         ends = np.cumsum(pc.list_value_length(split).to_numpy())

@@ -58,6 +58,27 @@ def test_ids_equal_the_tokenizer(remembered, part, monkeypatch):
     assert found == [e.ids for e in Tokenizer.from_file(FILE).encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
+def test_a_word_is_tokenised_once_whatever_marks_follow_it():
+    import pyarrow as pa
+
+    with open(FILE, "rb") as file:
+        words = packing.WordIds(file.read())
+    words.encode(pa.array(["one one, one. two! two, two."]))
+    assert sorted(words.number) == ["!", ",", ".", "one", "two"]
+
+
+def test_ids_of_drawn_texts_equal_the_tokenizer():
+    """Marks beside letters, digits, combining characters and special tokens."""
+    import pyarrow as pa
+
+    parts = [*"aZé9'’,.!|<=>~`\\ \t\u0338\u0307\u0331", "'s", "'LL", "İ", "<|endoftext|>", "endoftext", "don't", "…"]
+    draw = np.random.default_rng(7)
+    texts = ["".join(draw.choice(parts, 12)) for _ in range(5000)]
+    with open(FILE, "rb") as file:
+        found = packing.WordIds(file.read()).encode(pa.array(texts))
+    assert [ids.tolist() for ids in found] == [e.ids for e in Tokenizer.from_file(FILE).encode_batch(texts, add_special_tokens=False)]
+
+
 def test_packed_table(spark):
     rows = [(i, t, "extra") for i, t in enumerate(TEXTS)] + [(3, TEXTS[3], "extra"), (None, "no id", "extra")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, sequence_id string").repartition(2)
